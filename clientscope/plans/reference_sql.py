@@ -1,7 +1,8 @@
 """Reference SQL for the jobs whose results SQL can state exactly.
 
 Each ``<job>.sql`` file beside a job's code is a DuckDB query over the input
-tables registered as views under their own names.  A file may start with a
+tables registered as views under their own names.  Files whose name starts
+with an underscore hold shared intermediate results, not jobs.  A file may start with a
 line ``-- uses: other_job, ...``: the named queries are then defined as
 common table expressions ahead of it, so the file can read them as tables.
 """
@@ -45,6 +46,6 @@ def available() -> list[str]:
     names = []
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():
-            if entry.name.endswith(".sql"):
+            if entry.name.endswith(".sql") and not entry.name.startswith("_"):
                 names.append(entry.name[: -len(".sql")])
     return sorted(names)
