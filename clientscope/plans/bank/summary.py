@@ -57,7 +57,6 @@ class BankTables:
     accounts: DataFrame
     loans: DataFrame
     districts: DataFrame
-    orders: DataFrame
 
     @staticmethod
     def load(spark: SparkSession, data_dir: str) -> "BankTables":
@@ -66,7 +65,6 @@ class BankTables:
             accounts=read_table(spark, data_dir, "bank_accounts"),
             loans=read_table(spark, data_dir, "loans"),
             districts=read_table(spark, data_dir, "districts"),
-            orders=read_table(spark, data_dir, "payment_orders"),
         )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -63,6 +64,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12e}")
+    if getattr(v, "tzinfo", None) is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
