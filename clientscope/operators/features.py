@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import col
@@ -69,26 +69,57 @@ class Vocabulary:
         return self.size + 1 if self.other_slot else self.size
 
 
-def learn_vocabulary(
-    train: DataFrame, column: str, max_values: int | None = None
-) -> Vocabulary:
-    """Rank the values of ``column`` among training rows.
+def learn_vocabularies(
+    train: DataFrame, columns: Sequence[str], max_values: int | None = None
+) -> dict[str, Vocabulary]:
+    """Rank the values of each column among training rows, in one pass.
 
-    Values are compared exactly as text; NULL is not a value.  With
-    ``max_values`` only that many of the most frequent values are kept and
-    every other value shares one extra slot.
+    Values are compared exactly as text; NULL is not a value.  The columns
+    are unpivoted to ``(column, value)`` pairs and counted together.  With
+    ``max_values`` only that many of the most frequent values of each column
+    are kept (every other value then shares one extra slot); Spark keeps a
+    per-task top list before shuffling, so no task ever sees all values of a
+    column.  Without a cap the values are numbered by a distributed sort.
     """
-    counts = (
-        train.where(col(column).isNotNull())
-        .groupBy(col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    columns = list(columns)
+    if not columns:
+        return {}
+    long = (
+        train.select(*[col(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns)])
+        .unpivot([], [f"c{i}" for i in range(len(columns))], "_column", "value")
+        .where(F.col("value").isNotNull())
     )
-    ranked = ordered_index(counts, [F.col("n_rows").desc(), F.col("value").asc()], "index")
+    counts = long.groupBy("_column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    order = [F.col("n_rows").desc(), F.col("value").asc()]
     if max_values is not None:
-        ranked = ranked.where(F.col("index") < F.lit(max_values))
-    ranked = ranked.select("value", "n_rows", F.col("index").cast("int").alias("index"))
-    size = ranked.count()
-    return Vocabulary(column, ranked, size, other_slot=max_values is not None)
+        rank = F.row_number().over(Window.partitionBy("_column").orderBy(*order)) - F.lit(1)
+        ranked = counts.withColumn("index", rank).where(F.col("index") < F.lit(max_values))
+    else:
+        numbered = ordered_index(counts, [F.col("_column").asc(), *order], "_position")
+        firsts = numbered.groupBy("_column").agg(F.min("_position").alias("_first"))
+        ranked = numbered.join(F.broadcast(firsts), "_column").withColumn(
+            "index", F.col("_position") - F.col("_first")
+        )
+    ranked = ranked.select(
+        "_column", "value", "n_rows", F.col("index").cast("int").alias("index")
+    ).checkpoint(eager=True)
+    sizes = {r["_column"]: int(r["n"]) for r in ranked.groupBy("_column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {
+        c: Vocabulary(
+            c,
+            ranked.where(F.col("_column") == F.lit(f"c{i}")).select("value", "n_rows", "index"),
+            sizes.get(f"c{i}", 0),
+            other_slot=max_values is not None,
+        )
+        for i, c in enumerate(columns)
+    }
+
+
+def learn_vocabulary(
+    train: DataFrame, column: str, max_values: int | None = None
+) -> Vocabulary:
+    """The vocabulary of one column; see :func:`learn_vocabularies`."""
+    return learn_vocabularies(train, [column], max_values)[column]
 
 
 @dataclass
@@ -175,9 +206,8 @@ def _scale_factor(sd: float | None) -> float:
 
 def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
     """Learn vocabularies and scale factors from ``train``."""
-    vocabularies = {c: learn_vocabulary(train, c, spec.max_values) for c in spec.one_hot}
-    for c in spec.ordinal:
-        vocabularies[c] = learn_vocabulary(train, c, None)
+    vocabularies = learn_vocabularies(train, spec.one_hot, spec.max_values)
+    vocabularies.update(learn_vocabularies(train, spec.ordinal, None))
     scales: dict[str, float] = {}
     if spec.scale_numeric and spec.numeric:
         row = train.agg(

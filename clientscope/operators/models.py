@@ -9,7 +9,9 @@ layout the input arrived in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -19,21 +21,51 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import col
 
 
+# Training rows per partition of a fit: every iteration of an MLlib fit is a
+# job with one task per partition, so small training sets fit faster in few
+# partitions while large ones still spread over the whole cluster.
+ROWS_PER_FIT_PARTITION = 20_000
+
+
+def fit_partitions(spark, rows: int) -> int:
+    """Partitions for fitting ``rows`` rows, at most the shuffle partition count."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+
+
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Repartition by ``keys`` into a fixed count and sort within partitions."""
+    """Repartition by ``keys`` into a fixed count and sort within partitions.
+
+    The same rows then always land in the same partitions in the same order.
+    Without ``partitions`` the count follows the row count.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or fit_partitions(spark, df.count())
     return df.repartition(n, *[col(k) for k in keys]).sortWithinPartitions(
         *[col(k) for k in keys]
     )
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in executor memory (spilling to disk) while fits iterate over it.
+
+    A lost executor's blocks are recomputed from the frame's lineage.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def fit_logistic(
     train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 100
 ) -> LogisticRegressionModel:

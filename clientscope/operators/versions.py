@@ -15,15 +15,13 @@ def latest_versions(
 
     Rows that repeat a key with the same version must be copies of each
     other (a load delivered twice); one of them is kept.  Other columns are
-    unchanged.  The rows are shuffled once, by key, which spreads evenly
-    even when a few accounts own most rows; select only the columns you need
-    before calling so the shuffle carries nothing else.
+    unchanged.  Spark keeps only the first row per key on the map side
+    before shuffling (a partial group limit), then shuffles once, by key,
+    which spreads evenly even when a few accounts own most rows.  Select only
+    the columns you need before calling so the shuffle carries nothing else.
     """
     key_cols = [keys] if isinstance(keys, str) else list(keys)
-    order = [F.col(version).desc()] + [
-        F.col(c).asc_nulls_first() for c in df.columns if c not in key_cols and c != version
-    ]
-    w = Window.partitionBy(*key_cols).orderBy(*order)
+    w = Window.partitionBy(*key_cols).orderBy(F.col(version).desc())
     return (
         df.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)

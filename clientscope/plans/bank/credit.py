@@ -31,7 +31,9 @@ from clientscope.operators.metrics import roc_auc
 from clientscope.operators.models import (
     fit_forest,
     fit_logistic,
+    fit_partitions,
     leaf_rows,
+    persisted,
     positive_probability,
     stable_layout,
 )
@@ -72,6 +74,8 @@ class CreditData:
     train: DataFrame
     test: DataFrame
     features: FittedFeatures
+    n_train: int
+    n_test: int
 
 
 def prepare_credit(spark: SparkSession, data_dir: str) -> CreditData:
@@ -80,15 +84,24 @@ def prepare_credit(spark: SparkSession, data_dir: str) -> CreditData:
     rows = labelled_borrowers(BankTables.load(spark, data_dir)).checkpoint(eager=True)
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
-    return CreditData(rows, train, test, fit_features(train, CREDIT_FEATURES))
+    sizes = rows.agg(
+        F.count_if(F.col("side") == "train").alias("train"), F.count_if(F.col("side") == "test").alias("test")
+    ).first()
+    features = fit_features(train, CREDIT_FEATURES)
+    return CreditData(rows, train, test, features, int(sizes["train"]), int(sizes["test"]))
 
 
-def _training_vectors(data: CreditData) -> DataFrame:
+def fit_credit_models(data: CreditData, names=MODELS) -> dict:
+    """Fit the named models on one persisted, stably laid-out copy of the training vectors."""
     vectors = data.features.transform(data.train).withColumn("label", F.col("label").cast("double"))
-    return stable_layout(vectors, KEYS)
+    layout = stable_layout(vectors, KEYS, fit_partitions(vectors.sparkSession, data.n_train))
+    fitters = {MODELS[0]: fit_logistic, MODELS[1]: fit_forest}
+    with persisted(layout):
+        return {name: fitters[name](layout) for name in names}
 
 
-def _scores(model, data: CreditData, name: str) -> DataFrame:
+def score_held_out(model, data: CreditData, name: str) -> DataFrame:
+    """Held-out rows with the probability of a bad loan and the predicted class."""
     scored = model.transform(data.features.transform(data.test))
     p = positive_probability("probability")
     return scored.select(
@@ -102,11 +115,11 @@ def _scores(model, data: CreditData, name: str) -> DataFrame:
 
 
 def logistic_scores(data: CreditData) -> DataFrame:
-    return _scores(fit_logistic(_training_vectors(data)), data, MODELS[0])
+    return score_held_out(fit_credit_models(data, [MODELS[0]])[MODELS[0]], data, MODELS[0])
 
 
 def forest_scores(data: CreditData) -> DataFrame:
-    return _scores(fit_forest(_training_vectors(data)), data, MODELS[1])
+    return score_held_out(fit_credit_models(data, [MODELS[1]])[MODELS[1]], data, MODELS[1])
 
 
 # ---------------------------------------------------------------- jobs
@@ -159,14 +172,10 @@ def holdout_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC area of both classifiers trained on one split."""
     data = prepare_credit(spark, data_dir)
-    counts = data.rows.agg(
-        F.count_if(F.col("side") == "train").alias("n_train"),
-        F.count_if(F.col("side") == "test").alias("n_test"),
-    ).first()
     rows = []
-    for name, scores in ((MODELS[0], logistic_scores(data)), (MODELS[1], forest_scores(data))):
-        _, _, auc = roc_auc(scores, "probability", "label")
-        rows.append((name, int(counts["n_train"]), int(counts["n_test"]), auc))
+    for name, model in fit_credit_models(data).items():
+        _, _, auc = roc_auc(score_held_out(model, data, name), "probability", "label")
+        rows.append((name, data.n_train, data.n_test, auc))
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, auc double")
 
 
@@ -187,21 +196,25 @@ def forest_leaf_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     data = prepare_credit(spark, data_dir)
-    both = logistic_scores(data).select("model", "label", "prediction").unionByName(
-        forest_scores(data).select("model", "label", "prediction")
+    models = fit_credit_models(data)
+    first, second = (
+        score_held_out(model, data, name).select("model", "label", "prediction")
+        for name, model in models.items()
+    )
+    return first.unionByName(second).groupBy("model", "label", "prediction").agg(
+        F.count(F.lit(1)).alias("n_rows")
     )
-    return both.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credit AUC as first computed: every grade a class, class index as score.
+    """The five-class grade model's ROC area, scored on the predicted class index.
 
     All complete accounts (borrowers and not) are used, the label is the
     grade's frequency index over all rows, the account id is a feature,
     and the binary ROC area treats every class above 0 as positive and the
     predicted class index as the score.  This measures "the most frequent
-    grade against the rest"; it is kept to compare with the original
-    figures, not as a model-quality measure.
+    grade against the rest"; it is kept for comparison with figures
+    computed that way, not as a model-quality measure.
     """
     work_root(spark)
     rows = with_split(
@@ -213,13 +226,14 @@ def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     test = labelled.where(F.col("side") == "test")
     spec = FeatureSpec(one_hot=["usage_frequency", "region"], numeric=["account_id", *NUMERIC_FEATURES])
     features = fit_features(train, spec)
-    train_vec = stable_layout(features.transform(train), KEYS)
-    test_vec = features.transform(test)
     n_train, n_test = train.count(), test.count()
+    layout = stable_layout(features.transform(train), KEYS, fit_partitions(spark, n_train))
+    with persisted(layout):
+        models = ((MODELS[0], fit_logistic(layout)), (MODELS[1], fit_forest(layout)))
+    test_vec = features.transform(test)
     out = []
-    for name, model in ((MODELS[0], fit_logistic(train_vec)), (MODELS[1], fit_forest(train_vec))):
-        scored = model.transform(test_vec)
-        _, _, auc = roc_auc(scored, "prediction", "label")
+    for name, model in models:
+        _, _, auc = roc_auc(model.transform(test_vec), "prediction", "label")
         out.append((name, n_train, n_test, auc))
     return spark.createDataFrame(out, "model string, n_train bigint, n_test bigint, auc double")
 

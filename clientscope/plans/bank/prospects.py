@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
-from clientscope.operators.models import centre_rows, fit_kmeans, stable_layout
+from clientscope.operators.models import centre_rows, fit_kmeans, persisted, stable_layout
 from clientscope.plans.bank.credit import with_split
 from clientscope.plans.bank.summary import (
     NUMERIC_FEATURES,
@@ -50,7 +50,8 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, PROSPECT_FEATURES)
-    model = fit_kmeans(stable_layout(features.transform(train), ["account_id"]), k=k, seed=seed)
+    with persisted(stable_layout(features.transform(train), ["account_id"])) as layout:
+        model = fit_kmeans(layout, k=k, seed=seed)
     held_out = model.transform(features.transform(test)).withColumn(
         "segment", F.col("segment").cast("int")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clientscope.functions.expressions import cast_columns, split_side
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
-from clientscope.operators.models import fit_kmeans, stable_layout
+from clientscope.operators.models import fit_kmeans, persisted, stable_layout
 from clientscope.operators.profile import (
     category_profile,
     complete_row,
@@ -147,8 +147,8 @@ def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1
     train = lines.where(F.col("side") == "train")
     test = lines.where(F.col("side") == "test")
     features = fit_features(train, spec)
-    layout = stable_layout(features.transform(train), ["boleta", "codigo"])
-    model = fit_kmeans(layout, k=k, seed=seed)
+    with persisted(stable_layout(features.transform(train), ["boleta", "codigo"])) as layout:
+        model = fit_kmeans(layout, k=k, seed=seed)
     held_out = model.transform(features.transform(test)).withColumn(
         "segment", F.col("segment").cast("int")
     )
