@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from clientscope.operators.profile import group_counts, histogram, value_counts
 from clientscope.operators.ranking import top_k
 from clientscope.plans.tables import land_delimited, read_table, table_path
-from clientscope.session import fresh_database
+from clientscope.session import fresh_database, run_folder
 from clientscope.sources.catalog import (
     Source,
     append_by_position,
@@ -44,6 +44,7 @@ from clientscope.sources.catalog import (
     register_table,
 )
 from clientscope.sources.files import read_delimited
+from clientscope.streaming.staging import stage_arrivals
 
 # The staging table: subscriber id and gender as text, monthly charge as float.
 STAGE_SCHEMA = StructType(
@@ -193,3 +194,24 @@ def drop_table_keeps_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).agg(
         F.lit(exists).alias("table_exists"), F.count(F.lit(1)).alias("n_rows_in_file")
     )
+
+
+def subscriber_stage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage subscriber charges incrementally from delimited files as they land.
+
+    The subscriber export is landed as a delimited file in a folder that a
+    streaming query watches; every file is staged exactly once, so the
+    staged rows equal those of the batch staging job.
+    """
+    subscribers = read_table(spark, data_dir, "subscribers")
+    landing = land_delimited(spark, data_dir, "subscribers")
+    run = run_folder(spark, "subscriber_stream")
+    return stage_arrivals(
+        spark,
+        landing,
+        subscribers.columns,
+        ["customerID", "gender", "MonthlyCharges"],
+        STAGE_SCHEMA,
+        f"{run}/staged",
+        f"{run}/checkpoint",
+    )
