@@ -93,17 +93,18 @@ def trans_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current transaction of a known account, with the account's facts.
 
     One corporate account owns a large share of the transactions, so the
-    accounts with the most transactions are joined by broadcast and only
-    the rest by shuffle.
+    accounts with the most rows in the log are joined by broadcast and only
+    the rest by shuffle.  The hot accounts are counted on the raw log (one
+    column, partially aggregated), which needs no second shuffle of the
+    transactions.
     """
     tables = BankTables.load(spark, data_dir)
     current = current_transactions(
         tables.trans.select("trans_id", "account_id", "amount", "loaded_at")
     ).drop("loaded_at")
     accounts = tables.accounts.select("account_id", "district_id", "frequency")
-    joined = lookup_join(
-        current, accounts, "account_id", hot_keys=frequent_keys(current, "account_id"), how="inner"
-    )
+    hot = frequent_keys(tables.trans.select("account_id"), "account_id")
+    joined = lookup_join(current, accounts, "account_id", hot_keys=hot, how="inner")
     return joined.select("trans_id", "account_id", "district_id", "frequency", "amount")
 
 
