@@ -69,21 +69,18 @@ class Vocabulary:
         return self.size + 1 if self.other_slot else self.size
 
 
-def learn_vocabularies(
+def rank_values(
     train: DataFrame, columns: Sequence[str], max_values: int | None = None
-) -> dict[str, Vocabulary]:
-    """Rank the values of each column among training rows, in one pass.
+) -> DataFrame:
+    """``(_column, value, n_rows, index)`` for the values of each column, lazily.
 
-    Values are compared exactly as text; NULL is not a value.  The columns
-    are unpivoted to ``(column, value)`` pairs and counted together.  With
+    ``_column`` is ``c<i>`` for the i-th column.  The columns are unpivoted to
+    ``(column, value)`` pairs and counted together in one aggregation.  With
     ``max_values`` only that many of the most frequent values of each column
-    are kept (every other value then shares one extra slot); Spark keeps a
-    per-task top list before shuffling, so no task ever sees all values of a
+    are kept: the row-number filter lets Spark keep a per-task top list
+    before shuffling by column, so no task ever sees all values of a
     column.  Without a cap the values are numbered by a distributed sort.
     """
-    columns = list(columns)
-    if not columns:
-        return {}
     long = (
         train.select(*[col(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns)])
         .unpivot([], [f"c{i}" for i in range(len(columns))], "_column", "value")
@@ -92,18 +89,39 @@ def learn_vocabularies(
     counts = long.groupBy("_column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     order = [F.col("n_rows").desc(), F.col("value").asc()]
     if max_values is not None:
-        rank = F.row_number().over(Window.partitionBy("_column").orderBy(*order)) - F.lit(1)
-        ranked = counts.withColumn("index", rank).where(F.col("index") < F.lit(max_values))
+        rank = F.row_number().over(Window.partitionBy("_column").orderBy(*order))
+        ranked = (
+            counts.withColumn("_rank", rank)
+            .where(F.col("_rank") <= F.lit(max_values))
+            .withColumn("index", F.col("_rank") - F.lit(1))
+        )
     else:
         numbered = ordered_index(counts, [F.col("_column").asc(), *order], "_position")
         firsts = numbered.groupBy("_column").agg(F.min("_position").alias("_first"))
         ranked = numbered.join(F.broadcast(firsts), "_column").withColumn(
             "index", F.col("_position") - F.col("_first")
         )
-    ranked = ranked.select(
-        "_column", "value", "n_rows", F.col("index").cast("int").alias("index")
-    ).checkpoint(eager=True)
-    sizes = {r["_column"]: int(r["n"]) for r in ranked.groupBy("_column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return ranked.select("_column", "value", "n_rows", F.col("index").cast("int").alias("index"))
+
+
+def learn_vocabularies(
+    train: DataFrame, columns: Sequence[str], max_values: int | None = None
+) -> dict[str, Vocabulary]:
+    """Rank the values of each column among training rows, in one pass.
+
+    Values are compared exactly as text; NULL is not a value.  With
+    ``max_values`` every value outside a column's top list shares one extra
+    slot.  The ranked table is checkpointed once, so every later encoding
+    reads the same saved numbering.
+    """
+    columns = list(columns)
+    if not columns:
+        return {}
+    ranked = rank_values(train, columns, max_values).checkpoint(eager=True)
+    sizes = {
+        r["_column"]: int(r["n"])
+        for r in ranked.groupBy("_column").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     return {
         c: Vocabulary(
             c,

@@ -49,3 +49,18 @@ def test_filter_and_columns_reach_the_scan(spark, small):
 def test_no_python_in_plans(spark, small, job):
     plan = plan_text(job(spark, small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_capped_vocabulary_keeps_a_top_list_per_task(spark, small):
+    from clientscope.operators.features import rank_values
+
+    lines = read_table(spark, small, "receipt_lines")
+    plan = plan_text(rank_values(lines, ["codigo", "boleta", "cliente"], max_values=100))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits)
+
+
+def test_current_transactions_keep_first_row_per_key_before_shuffle(spark, small):
+    plan = plan_text(catalog_jobs.trans_current_rows(spark, small))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
