@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
-from clientscope.operators.models import centre_rows, fit_kmeans, persisted, stable_layout
+from clientscope.operators.models import centre_rows, fit_kmeans, fit_partitions, persisted, stable_layout
 from clientscope.plans.bank.credit import with_split
 from clientscope.plans.bank.summary import (
     NUMERIC_FEATURES,
@@ -50,7 +50,8 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, PROSPECT_FEATURES)
-    with persisted(stable_layout(features.transform(train), ["account_id"])) as layout:
+    parts = fit_partitions(spark, train.count())
+    with persisted(stable_layout(features.transform(train), ["account_id"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
     held_out = model.transform(features.transform(test)).withColumn(
         "segment", F.col("segment").cast("int")
@@ -86,3 +87,25 @@ def region_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     ).transform(regions.index_of(rows, "cluster"))
     n, k, score = silhouette(points, "point", "cluster")
     return spark.createDataFrame([(n, k, score)], "n_points bigint, n_clusters bigint, silhouette double")
+
+
+def prospect_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean unscaled facts of each prospect segment over held-out accounts.
+
+    One row per segment and numeric feature: the segment's held-out
+    accounts and the feature's mean among them, the usual read-out of a
+    segmentation.
+    """
+    seg = segment_prospects(spark, data_dir)
+    assigned = seg.held_out
+    stats = assigned.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        *[F.avg(F.col(c)).alias(c) for c in NUMERIC_FEATURES],
+    )
+    return stats.select(
+        "segment",
+        "n_accounts",
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("mean")) for c in NUMERIC_FEATURES])
+        ),
+    )

@@ -215,3 +215,26 @@ def subscriber_stage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/staged",
         f"{run}/checkpoint",
     )
+
+
+def churn_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of churned lines per state.
+
+    The churn flag is read without regard to case or surrounding spaces;
+    lines whose flag is missing or neither true nor false are counted as
+    unknown and left out of the rate.  One aggregation with conditional
+    counts, partially aggregated before the shuffle.
+    """
+    usage = read_table(spark, data_dir, "line_usage")
+    flag = F.lower(F.trim(F.col("churn")))
+    known = flag.isin("true", "false")
+    counts = usage.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(flag == "true").alias("n_churned"),
+        F.count_if(~known | flag.isNull()).alias("n_unknown"),
+    )
+    decided = F.col("n_lines") - F.col("n_unknown")
+    return counts.withColumn(
+        "churn_rate",
+        F.when(decided > 0, F.col("n_churned") / decided),
+    )

@@ -113,3 +113,18 @@ def test_kmeans_centres_report(spark):
     centres = prospects.prospect_kmeans_centres(spark, data_dir("sf0.001"))
     per_segment = centres.groupBy("segment").count().collect()
     assert len(per_segment) >= 2 and len({r["count"] for r in per_segment}) == 1
+
+
+def test_prospect_segment_profile_matches_assignments(spark):
+    folder = data_dir("sf0.001")
+    seg = prospects.segment_prospects(spark, folder)
+    rows = seg.held_out.select("segment", "total_amount").collect()
+    profile = prospects.prospect_segment_profile(spark, folder)
+    sizes = {r.segment: r.n_accounts for r in profile.where("feature = 'total_amount'").collect()}
+    means = {r.segment: r.mean for r in profile.where("feature = 'total_amount'").collect()}
+    want = {}
+    for r in rows:
+        want.setdefault(r.segment, []).append(r.total_amount)
+    assert sizes == {s: len(v) for s, v in want.items()}
+    for s, v in want.items():
+        assert means[s] == pytest.approx(sum(v) / len(v), rel=1e-9)
