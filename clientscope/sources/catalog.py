@@ -44,12 +44,20 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
+def _is_managed(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED"
+
+
 def register_table(spark: SparkSession, name: str, source: Source) -> DataFrame:
     """(Re)create ``name`` as an external table over ``source``.
 
-    Any table of the same name is dropped first, so a rerun gives the same
-    table.  The data is not copied: the table reads the file where it is.
+    An external table of the same name is dropped first, so a rerun gives
+    the same table; its files stay where they are.  A managed table of that
+    name is refused rather than dropped, since dropping it would delete its
+    data.  The data is not copied: the table reads the file where it is.
     """
+    if _is_managed(spark, name):
+        raise ValueError(f"{name} is a managed table; register files under another name")
     drop_table(spark, name)
     return spark.catalog.createTable(
         name,
@@ -77,9 +85,14 @@ def register_dataset(
 
 
 def create_typed_table(
-    spark: SparkSession, name: str, schema: StructType, replace: bool = True
+    spark: SparkSession, name: str, schema: StructType, replace: bool = False
 ) -> DataFrame:
-    """Create an empty managed (Parquet) table with a declared schema."""
+    """Create an empty managed (Parquet) table with a declared schema.
+
+    With ``replace`` an existing table of that name is dropped first, which
+    deletes a managed table's data: pass it only for a staging table the
+    job owns.
+    """
     if replace:
         drop_table(spark, name)
     return spark.catalog.createTable(name, source="parquet", schema=schema)

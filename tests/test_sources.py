@@ -97,14 +97,14 @@ def test_typed_table_append_twice_doubles_rows(spark):
     database = fresh_database(spark, "t")
     schema = StructType([StructField("k", StringType()), StructField("x", FloatType())])
     name = f"{database}.stage"
-    create_typed_table(spark, name, schema)
+    create_typed_table(spark, name, schema, replace=True)
     assert spark.table(name).count() == 0
     rows = spark.createDataFrame([("a", "1.5"), ("b", "?")], "c1 string, c2 string")
     append_by_position(rows, name)
     append_by_position(rows, name)
     got = sorted((r.k, r.x) for r in spark.table(name).collect())
     assert got == [("a", 1.5), ("a", 1.5), ("b", None), ("b", None)]
-    create_typed_table(spark, name, schema)
+    create_typed_table(spark, name, schema, replace=True)
     assert spark.table(name).count() == 0
 
 
@@ -142,3 +142,13 @@ def test_rename_unknown_header_is_a_no_op(spark):
     df = read_delimited(spark, _csv("a.b,T.cajas\n1,2\n"))
     renamed = df.withColumnsRenamed({"a.b": "ab", "missing": "z"})
     assert renamed.columns == ["ab", "T.cajas"]
+
+
+def test_register_refuses_to_replace_a_managed_table(spark):
+    database = fresh_database(spark, "t")
+    name = f"{database}.stage"
+    create_typed_table(spark, name, StructType([StructField("x", FloatType())]))
+    append_by_position(spark.createDataFrame([("1",)], "c string"), name)
+    with pytest.raises(ValueError):
+        register_table(spark, name, Source.delimited(_csv(FIELDS)))
+    assert spark.table(name).count() == 1
