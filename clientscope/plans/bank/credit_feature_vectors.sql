@@ -4,11 +4,11 @@
 WITH nf AS (SELECT count(*) AS n FROM _frequency_index),
      sizes AS (SELECT (SELECT n FROM nf) + (SELECT count(*) FROM region_index) AS n)
 SELECT r.account_id, r.credit_grade, CAST(f.index AS INTEGER) AS slot,
-       CASE WHEN f.usage_frequency = r.usage_frequency THEN 1.0 ELSE 0.0 END AS value
+       CAST(CASE WHEN f.usage_frequency = r.usage_frequency THEN 1 ELSE 0 END AS DOUBLE) AS value
 FROM _credit_rows r CROSS JOIN _frequency_index f
 UNION ALL
 SELECT r.account_id, r.credit_grade, CAST((SELECT n FROM nf) + g.index AS INTEGER) AS slot,
-       CASE WHEN g.region = r.region THEN 1.0 ELSE 0.0 END AS value
+       CAST(CASE WHEN g.region = r.region THEN 1 ELSE 0 END AS DOUBLE) AS value
 FROM _credit_rows r CROSS JOIN region_index g
 UNION ALL
 SELECT account_id, credit_grade, CAST((SELECT n FROM sizes) + 0 AS INTEGER) AS slot, CAST(n_transactions AS DOUBLE) AS value FROM _credit_rows

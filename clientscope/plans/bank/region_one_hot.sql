@@ -5,5 +5,5 @@ WITH entries AS (
     UNION ALL SELECT NULL, NULL
 )
 SELECT e.region, CAST(s.slot AS INTEGER) AS slot,
-       CASE WHEN e.index = s.slot THEN 1.0 ELSE 0.0 END AS value
+       CAST(CASE WHEN e.index = s.slot THEN 1 ELSE 0 END AS DOUBLE) AS value
 FROM entries e CROSS JOIN (SELECT index AS slot FROM region_index) s
