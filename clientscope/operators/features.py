@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clientscope.functions.expressions import col
 from clientscope.operators.lookups import lookup_join
 from clientscope.operators.ranking import ordered_index
+from clientscope.session import materialize
 
 # Hot keys split off a shuffled vocabulary join: the most frequent values.
 HOT_VALUES = 1000
@@ -111,13 +112,13 @@ def learn_vocabularies(
 
     Values are compared exactly as text; NULL is not a value.  With
     ``max_values`` every value outside a column's top list shares one extra
-    slot.  The ranked table is checkpointed once, so every later encoding
-    reads the same saved numbering.
+    slot.  The ranked table is saved once, so every later encoding reads the
+    same numbering.
     """
     columns = list(columns)
     if not columns:
         return {}
-    ranked = rank_values(train, columns, max_values).checkpoint(eager=True)
+    ranked = materialize(rank_values(train, columns, max_values), "vocabulary")
     sizes = {
         r["_column"]: int(r["n"])
         for r in ranked.groupBy("_column").agg(F.count(F.lit(1)).alias("n")).collect()

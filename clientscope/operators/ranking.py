@@ -2,8 +2,8 @@
 
 A row number over a window without ``partitionBy`` moves every row into one
 task.  :func:`ordered_index` numbers rows of any size instead: it sorts them
-by range partitioning, saves the sorted rows in the shared checkpoint folder
-so every later read sees the same partitions, counts each partition and adds
+by range partitioning, saves the sorted rows in the shared work folder so
+every later read sees the same numbering, counts each partition and adds
 the counts of the partitions before it.  Only one number per partition
 reaches a broadcast.
 """
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientscope.session import work_root
+from clientscope.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -32,11 +32,8 @@ def ordered_index(
     stable) numbering.  The result keeps all columns and adds ``name``
     as a bigint.
     """
-    work_root(df.sparkSession)
-    sorted_rows = (
-        df.orderBy(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    sorted_rows = materialize(
+        df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), "ordered"
     )
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     offsets = (

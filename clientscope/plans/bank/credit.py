@@ -7,9 +7,9 @@ seeded hash of its id, so the split never depends on partitioning or on
 the other rows.  Vocabularies are learned from training rows only; held-out
 values outside them encode as all zeros.
 
-The labelled rows are checkpointed once per job: vocabulary learning, the
-two fits and scoring all read that saved copy instead of recomputing the
-four-table account summary.
+The labelled rows are saved once per job in the shared work folder:
+vocabulary learning, the two fits and scoring all read that copy instead of
+recomputing the four-table account summary.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ from clientscope.plans.bank.summary import (
     complete_features,
 )
 from clientscope.plans.tables import read_table
-from clientscope.session import work_root
+from clientscope.session import materialize
 
 KEYS = ["account_id", "credit_grade"]
 # Feature vector of the credit models: one-hot frequency and region, then
@@ -79,9 +79,8 @@ class CreditData:
 
 
 def prepare_credit(spark: SparkSession, data_dir: str) -> CreditData:
-    """Checkpoint the labelled rows and fit the feature encoders on training rows."""
-    work_root(spark)
-    rows = labelled_borrowers(BankTables.load(spark, data_dir)).checkpoint(eager=True)
+    """Save the labelled rows and fit the feature encoders on training rows."""
+    rows = materialize(labelled_borrowers(BankTables.load(spark, data_dir)), "credit_rows")
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     sizes = rows.agg(
@@ -216,10 +215,10 @@ def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     grade against the rest"; it is kept for comparison with figures
     computed that way, not as a model-quality measure.
     """
-    work_root(spark)
-    rows = with_split(
-        complete_features(account_features_frame(BankTables.load(spark, data_dir)))
-    ).checkpoint(eager=True)
+    rows = materialize(
+        with_split(complete_features(account_features_frame(BankTables.load(spark, data_dir)))),
+        "grade_rows",
+    )
     grades = learn_vocabulary(rows, "credit_grade")
     labelled = grades.index_of(rows, "label").withMetadata("label", {})
     train = labelled.where(F.col("side") == "train")

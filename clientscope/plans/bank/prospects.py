@@ -26,7 +26,7 @@ from clientscope.plans.bank.summary import (
     complete_features,
     prospects,
 )
-from clientscope.session import work_root
+from clientscope.session import materialize
 
 # One-hot frequency and region, then the eight numeric facts, each divided
 # by its training standard deviation.
@@ -43,10 +43,10 @@ class Segmentation:
 
 
 def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> Segmentation:
-    work_root(spark)
-    rows = with_split(
-        prospects(complete_features(account_features_frame(BankTables.load(spark, data_dir))))
-    ).checkpoint(eager=True)
+    rows = materialize(
+        with_split(prospects(complete_features(account_features_frame(BankTables.load(spark, data_dir))))),
+        "prospect_rows",
+    )
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, PROSPECT_FEATURES)
@@ -79,8 +79,9 @@ def prospect_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact silhouette of complete accounts grouped by region over
     (unemployment, urban ratio), under squared Euclidean distance."""
-    work_root(spark)
-    rows = complete_features(account_features_frame(BankTables.load(spark, data_dir))).checkpoint(eager=True)
+    rows = materialize(
+        complete_features(account_features_frame(BankTables.load(spark, data_dir))), "region_rows"
+    )
     regions = learn_vocabulary(rows, "region")
     points = FittedFeatures(
         FeatureSpec(numeric=["unemployment", "urban_ratio"], output="point"), {}

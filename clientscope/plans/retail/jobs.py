@@ -35,7 +35,7 @@ from clientscope.operators.profile import (
 )
 from clientscope.operators.ranking import top_k
 from clientscope.plans.tables import land_delimited
-from clientscope.session import work_root
+from clientscope.session import materialize
 from clientscope.sources.catalog import describe_schema
 from clientscope.sources.files import read_delimited
 
@@ -138,8 +138,7 @@ class SalesSegmentation:
 
 
 def _split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    work_root(spark)
-    return with_split(sales_clean(spark, data_dir)).checkpoint(eager=True)
+    return materialize(with_split(sales_clean(spark, data_dir)), "sales_lines")
 
 
 def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1) -> SalesSegmentation:

@@ -1,8 +1,9 @@
 """Session-scoped helpers: the shared work folder and per-run databases.
 
 Jobs that write intermediate files (delimited extracts, managed staging
-tables, checkpoints) put them under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``.  A local session without that setting gets a fresh
+tables, saved intermediate results) put them under the cluster's shared
+checkpoint folder, ``spark.checkpoint.dir``.  A local session without that
+setting gets a fresh
 temporary folder, which is only meaningful when every task runs on this
 machine; a cluster session without it is refused rather than silently
 writing to executor-local disks.
@@ -14,7 +15,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -63,3 +64,15 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     location = run_folder(spark, name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, save it as Parquet in the shared work root, read it back.
+
+    This cuts the lineage of a result that several later steps read: they
+    scan the saved files (reading only the columns they need) instead of
+    recomputing the plan, and a lost executor costs no recomputation.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
