@@ -146,7 +146,7 @@ def accounts_delimited_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accounts as ';'-delimited text with a header and read them back untyped."""
     accounts = read_table(spark, data_dir, "bank_accounts")
     path = write_delimited(accounts, f"{run_folder(spark, 'accounts')}/account.asc", sep=";")
-    return read_delimited(spark, path, sep=";")
+    return read_delimited(spark, path, sep=";", multi_line=True)
 
 
 def accounts_in_district(spark: SparkSession, data_dir: str, district: int = 1) -> DataFrame:

@@ -72,9 +72,9 @@ ORDINAL_CLIENT_FEATURES = FeatureSpec(
 )
 
 
-def receipts_from_file(spark: SparkSession, path: str) -> DataFrame:
+def receipts_from_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The raw receipt export read by its header, all columns strings."""
-    return read_delimited(spark, path, sep=",")
+    return read_delimited(spark, path, sep=",", multi_line=multi_line)
 
 
 def typed_receipts(raw: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def clean_receipts(raw: DataFrame) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return receipts_from_file(spark, land_delimited(spark, data_dir, "receipt_lines"))
+    return receipts_from_file(spark, land_delimited(spark, data_dir, "receipt_lines"), multi_line=True)
 
 
 def sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:

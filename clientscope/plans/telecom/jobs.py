@@ -79,10 +79,12 @@ def stage_charges(spark: SparkSession, source_table: str, stage_table: str) -> D
     return spark.table(stage_table)
 
 
-def stage_from_file(spark: SparkSession, subscriber_file: str, database: str) -> str:
+def stage_from_file(
+    spark: SparkSession, subscriber_file: str, database: str, multi_line: bool = False
+) -> str:
     """Register the subscriber file by its header and stage it; return the stage name."""
     source = f"{database}.subscribers_file"
-    register_table(spark, source, Source.delimited(subscriber_file))
+    register_table(spark, source, Source.delimited(subscriber_file, multi_line=multi_line))
     stage = f"{database}.subscriber_charges"
     stage_charges(spark, source, stage)
     return stage
@@ -91,7 +93,7 @@ def stage_from_file(spark: SparkSession, subscriber_file: str, database: str) ->
 def _staged(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     database = fresh_database(spark, "telco")
     subscriber_file = land_delimited(spark, data_dir, "subscribers")
-    return database, stage_from_file(spark, subscriber_file, database)
+    return database, stage_from_file(spark, subscriber_file, database, multi_line=True)
 
 
 def subscriber_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,16 +137,18 @@ def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_subscriber.unionByName(by_line)
 
 
-def usage_from_file(spark: SparkSession, usage_file: str, database: str) -> DataFrame:
+def usage_from_file(
+    spark: SparkSession, usage_file: str, database: str, multi_line: bool = False
+) -> DataFrame:
     """The line-usage file as a table bound by position to the declared schema."""
     name = f"{database}.line_usage_file"
-    register_table(spark, name, Source.delimited(usage_file, schema=USAGE_SCHEMA))
+    register_table(spark, name, Source.delimited(usage_file, schema=USAGE_SCHEMA, multi_line=multi_line))
     return spark.table(name)
 
 
 def usage_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     database = fresh_database(spark, "telco")
-    return usage_from_file(spark, land_delimited(spark, data_dir, "line_usage"), database)
+    return usage_from_file(spark, land_delimited(spark, data_dir, "line_usage"), database, multi_line=True)
 
 
 def inferred_type_name(data_type) -> str:
@@ -160,7 +164,7 @@ def inferred_type_name(data_type) -> str:
 
 def inferred_schema(spark: SparkSession, path: str) -> DataFrame:
     """Columns of a delimited file with the types inference gives them."""
-    inferred = read_delimited(spark, path, infer_schema=True)
+    inferred = read_delimited(spark, path, infer_schema=True, multi_line=True)
     rows = [
         (i, f.name, inferred_type_name(f.dataType)) for i, f in enumerate(inferred.schema.fields, start=1)
     ]
@@ -214,6 +218,7 @@ def subscriber_stage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         STAGE_SCHEMA,
         f"{run}/staged",
         f"{run}/checkpoint",
+        multi_line=True,
     )
 
 

@@ -29,9 +29,13 @@ class Source:
 
     @staticmethod
     def delimited(
-        path: str, sep: str = ",", header: bool = True, schema: StructType | None = None
+        path: str,
+        sep: str = ",",
+        header: bool = True,
+        schema: StructType | None = None,
+        multi_line: bool = False,
     ) -> "Source":
-        return Source(path, "csv", delimited_options(sep, header), schema)
+        return Source(path, "csv", delimited_options(sep, header, multi_line), schema)
 
 
 def quote_name(name: str) -> str:

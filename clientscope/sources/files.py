@@ -58,19 +58,11 @@ def read_delimited(
     is skipped, not matched) and turns a field that does not parse into NULL
     while keeping the rest of the row.  ``infer_schema`` makes an extra pass
     over the data to choose each column's type.  ``multi_line`` allows quoted
-    line breaks but makes each file a single split, so leave it off for large
-    single-file inputs.
+    line breaks but makes each file a single split: use it for extracts
+    written by :func:`write_delimited` (one file per task, so the read stays
+    parallel) and leave it off for large single-file inputs.
     """
-    reader = (
-        spark.read.option("header", header)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", _READ_NULL_MARKER)
-        .option("emptyValue", "")
-        .option("multiLine", multi_line)
-    )
+    reader = spark.read.options(**delimited_options(sep, header, multi_line))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     elif infer_schema:
@@ -82,8 +74,8 @@ def read_delimited(
     return reader.csv(path)
 
 
-def delimited_options(sep: str = ",", header: bool = True) -> dict[str, str]:
-    """Reader options matching :func:`read_delimited`, for catalog tables."""
+def delimited_options(sep: str = ",", header: bool = True, multi_line: bool = False) -> dict[str, str]:
+    """Reader options matching :func:`read_delimited`, for catalog tables and streams."""
     return {
         "header": str(header).lower(),
         "sep": sep,
@@ -92,4 +84,5 @@ def delimited_options(sep: str = ",", header: bool = True) -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": _READ_NULL_MARKER,
         "emptyValue": "",
+        "multiLine": str(multi_line).lower(),
     }

@@ -30,6 +30,7 @@ def stage_arrivals(
     staged_dir: str,
     checkpoint_dir: str,
     sep: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Stage the files that have arrived in ``landing_dir``; return all staged rows.
 
@@ -43,7 +44,7 @@ def stage_arrivals(
     raw_schema = StructType([StructField(c, StringType()) for c in columns])
     arrivals = (
         spark.readStream.schema(raw_schema)
-        .options(**delimited_options(sep, header=True))
+        .options(**delimited_options(sep, header=True, multi_line=multi_line))
         .csv(landing_dir)
     )
     typed = arrivals.select(

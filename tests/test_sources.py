@@ -152,3 +152,12 @@ def test_register_refuses_to_replace_a_managed_table(spark):
     with pytest.raises(ValueError):
         register_table(spark, name, Source.delimited(_csv(FIELDS)))
     assert spark.table(name).count() == 1
+
+
+def test_round_trip_keeps_line_breaks_in_text(spark):
+    # Made-up text with line breaks inside quoted fields.
+    rows = [(1, "first\nsecond"), (2, "a\r\nb"), (3, "plain")]
+    df = spark.createDataFrame(rows, "id long, v string").repartition(2)
+    path = write_delimited(df, f"{run_folder(spark, 'rt')}/t.csv")
+    back = read_delimited(spark, path, multi_line=True)
+    assert sorted((int(r.id), r.v) for r in back.collect()) == rows
