@@ -70,10 +70,12 @@ def district_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column positions, names and types of the district table."""
     return describe_schema(read_table(spark, data_dir, "districts"))
 
 
 def district_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District id, name and region under their job names."""
     return read_table(spark, data_dir, "districts").select(
         F.col("A1").alias("district_id"), F.col("A2").alias("district_name"), F.col("A3").alias("region")
     )
@@ -86,6 +88,7 @@ def district_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trans_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction log reduced to the latest-loaded version of each transaction."""
     return current_transactions(read_table(spark, data_dir, "bank_trans"))
 
 
@@ -109,6 +112,7 @@ def trans_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_loan_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with each of its loans; accounts without a loan once, with NULLs."""
     tables = BankTables.load(spark, data_dir)
     return tables.accounts.select("account_id").join(
         tables.loans.select("account_id", "loan_id", "status"), "account_id", "left"
@@ -116,6 +120,7 @@ def account_loan_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_district_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's district region and average salary, NULL when unknown."""
     tables = BankTables.load(spark, data_dir)
     districts = tables.districts.select(
         F.col("A1").alias("_district"), F.col("A3").alias("region"), F.col("A11").alias("avg_salary")
@@ -126,16 +131,19 @@ def account_district_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's status with its credit grade."""
     loans = read_table(spark, data_dir, "loans")
     return loans.select("loan_id", "status", credit_grade("status").alias("credit_grade"))
 
 
 def frequency_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's statement-frequency code with its usage label."""
     accounts = read_table(spark, data_dir, "bank_accounts")
     return accounts.select("account_id", "frequency", usage_frequency("frequency").alias("usage_frequency"))
 
 
 def trans_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction log rows and distinct transaction ids."""
     trans = read_table(spark, data_dir, "bank_trans")
     return trans.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("trans_id").alias("n_trans_ids")

@@ -114,10 +114,12 @@ def score_held_out(model, data: CreditData, name: str) -> DataFrame:
 
 
 def logistic_scores(data: CreditData) -> DataFrame:
+    """Held-out scores of a logistic regression fitted on the training rows."""
     return score_held_out(fit_credit_models(data, [MODELS[0]])[MODELS[0]], data, MODELS[0])
 
 
 def forest_scores(data: CreditData) -> DataFrame:
+    """Held-out scores (and leaf ids) of a random forest fitted on the training rows."""
     return score_held_out(fit_credit_models(data, [MODELS[1]])[MODELS[1]], data, MODELS[1])
 
 
@@ -125,11 +127,13 @@ def forest_scores(data: CreditData) -> DataFrame:
 
 
 def account_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training or held-out side of every complete account feature row."""
     rows = complete_features(account_features_frame(BankTables.load(spark, data_dir)))
     return with_split(rows).select(*KEYS, "side")
 
 
 def region_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit model's region vocabulary: training borrower rows, most frequent first."""
     data = prepare_credit(spark, data_dir)
     vocab = data.features.vocabularies["region"]
     return vocab.table.select(F.col("value").alias("region"), "n_rows", "index")
@@ -155,6 +159,7 @@ def region_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every borrower row's feature vector, one row per slot."""
     data = prepare_credit(spark, data_dir)
     return explode_vector(data.features.transform(data.rows), "features", KEYS)
 
@@ -182,18 +187,22 @@ _SCORE_COLUMNS = [*KEYS, "label", "probability", "prediction"]
 
 
 def credit_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out borrowers scored by the logistic regression."""
     return logistic_scores(prepare_credit(spark, data_dir)).select(*_SCORE_COLUMNS)
 
 
 def credit_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out borrowers scored by the random forest."""
     return forest_scores(prepare_credit(spark, data_dir)).select(*_SCORE_COLUMNS)
 
 
 def forest_leaf_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaf each held-out borrower reaches in each tree of the forest."""
     return leaf_rows(forest_scores(prepare_credit(spark, data_dir)), KEYS)
 
 
 def credit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows per true label and predicted class, for both models."""
     data = prepare_credit(spark, data_dir)
     models = fit_credit_models(data)
     first, second = (

@@ -33,12 +33,15 @@ def top_accounts_by_amount(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def account_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value frequencies of id, grade, frequency and region over complete rows."""
     return category_profile(complete_features(_features(spark, data_dir)), PROFILED_CATEGORIES)
 
 
 def account_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric feature over complete rows."""
     return numeric_summary(complete_features(_features(spark, data_dir)), NUMERIC_FEATURES)
 
 
 def account_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account feature rows before and after dropping incomplete rows."""
     return null_audit(_features(spark, data_dir))

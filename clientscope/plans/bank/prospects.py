@@ -43,6 +43,7 @@ class Segmentation:
 
 
 def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> Segmentation:
+    """Split, encode and scale prospect accounts, fit k-means on training rows, assign the rest."""
     rows = materialize(
         with_split(prospects(complete_features(account_features_frame(BankTables.load(spark, data_dir))))),
         "prospect_rows",
@@ -60,6 +61,7 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
 
 
 def prospect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment of each held-out prospect account."""
     return segment_prospects(spark, data_dir).held_out.select("account_id", "segment")
 
 
@@ -71,6 +73,7 @@ def prospect_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prospect_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the held-out prospects under their segments."""
     seg = segment_prospects(spark, data_dir)
     n, k, score = silhouette(seg.held_out, "features", "segment")
     return spark.createDataFrame([(n, k, score)], "n_points bigint, n_segments bigint, silhouette double")

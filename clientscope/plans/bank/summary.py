@@ -172,10 +172,12 @@ def complete_features(features: DataFrame) -> DataFrame:
 
 
 def borrowers(features: DataFrame) -> DataFrame:
+    """Rows of accounts holding a graded loan."""
     return features.where(F.col("credit_grade") != F.lit(NO_LOAN_GRADE))
 
 
 def prospects(features: DataFrame) -> DataFrame:
+    """Rows of accounts without a graded loan."""
     return features.where(F.col("credit_grade") == F.lit(NO_LOAN_GRADE))
 
 
@@ -201,14 +203,17 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borrower_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account features of borrowers."""
     return borrowers(account_features_frame(BankTables.load(spark, data_dir)))
 
 
 def prospect_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account features of accounts without a graded loan."""
     return prospects(account_features_frame(BankTables.load(spark, data_dir)))
 
 
 def account_features_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account features with no NULL and no NaN in any column."""
     return complete_features(account_features_frame(BankTables.load(spark, data_dir)))
 
 

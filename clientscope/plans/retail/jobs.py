@@ -94,10 +94,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines from the export: typed, unused columns dropped, incomplete lines removed."""
     return clean_receipts(_raw(spark, data_dir))
 
 
 def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column positions, names and types of the raw receipt export."""
     return describe_schema(_raw(spark, data_dir))
 
 
@@ -110,15 +112,18 @@ def sales_top_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def sales_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines before and after removing incomplete lines."""
     kept = typed_receipts(_raw(spark, data_dir)).drop(*DROPPED_COLUMNS)
     return null_audit(kept)
 
 
 def sales_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value frequencies of seven categorical columns over clean lines."""
     return category_profile(sales_clean(spark, data_dir), PROFILED_CATEGORIES)
 
 
 def sales_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of boxes, pairs and payment."""
     return numeric_summary(sales_clean(spark, data_dir), NUMERIC_COLUMNS)
 
 
@@ -156,16 +161,19 @@ def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1
 
 
 def sales_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out clean lines with the k-means segment of each."""
     seg = segment_lines(_split_lines(spark, data_dir), SEGMENT_FEATURES)
     return seg.held_out.select(*CLEAN_COLUMNS, "segment")
 
 
 def sales_segments_ordinal_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales segments with the customer fed as one ordinal number."""
     seg = segment_lines(_split_lines(spark, data_dir), ORDINAL_CLIENT_FEATURES)
     return seg.held_out.select(*CLEAN_COLUMNS, "segment")
 
 
 def sales_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the held-out lines under their segments."""
     seg = segment_lines(_split_lines(spark, data_dir), SEGMENT_FEATURES)
     n, k, score = silhouette(seg.held_out, "features", "segment")
     return spark.createDataFrame([(n, k, score)], "n_points bigint, n_segments bigint, silhouette double")

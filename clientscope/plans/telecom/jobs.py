@@ -97,6 +97,7 @@ def _staged(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def subscriber_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriber selection staged into a typed table recreated on each run."""
     _, stage = _staged(spark, data_dir)
     return spark.table(stage)
 
@@ -112,6 +113,7 @@ def subscriber_stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charges_distribution(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width bins of the staged monthly charges."""
     _, stage = _staged(spark, data_dir)
     return histogram(spark.table(stage), "MonthlyCharges", bins)
 
@@ -147,6 +149,7 @@ def usage_from_file(
 
 
 def usage_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-usage export typed by its declared positional schema."""
     database = fresh_database(spark, "telco")
     return usage_from_file(spark, land_delimited(spark, data_dir, "line_usage"), database, multi_line=True)
 
@@ -172,10 +175,12 @@ def inferred_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def subscriber_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types that inference gives the subscriber export."""
     return inferred_schema(spark, land_delimited(spark, data_dir, "subscribers"))
 
 
 def gender_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-NULL subscriber genders, largest first, values compared exactly."""
     return value_counts(read_table(spark, data_dir, "subscribers"), "gender")
 
 

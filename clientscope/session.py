@@ -18,8 +18,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, None for a remote (Connect) one."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return str(spark.conf.get("spark.master", "")).startswith("local")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,24 +38,25 @@ def work_root(spark: SparkSession) -> str:
 
     Reads the SparkContext checkpoint folder, then ``spark.checkpoint.dir``.
     Only a local-mode session without either gets a temporary folder of its
-    own, registered as its checkpoint folder so that ``checkpoint()`` works.
+    own (kept for the session and registered as its checkpoint folder).
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every "
-                "executor can reach before running jobs that stage data"
-            )
-        configured = tempfile.mkdtemp(prefix="clientscope-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every "
+            "executor can reach before running jobs that stage data"
+        )
+    key = id(spark)
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="clientscope-")
+        if sc is not None:
+            sc.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
