@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import cast_columns, split_side
@@ -186,3 +186,28 @@ def client_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.table.select(
         F.col("value").alias("cliente"), F.col("n_rows").alias("n_lines"), "index"
     )
+
+
+def sales_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean quantities and leading brand of each sales segment.
+
+    Over the held-out lines of the segmentation: per segment, its lines,
+    the mean boxes, pairs and payment, and the brand with the most lines
+    (ties by name).  The brand counts keep only each task's leading brand
+    per segment before shuffling.
+    """
+    held_out = segment_lines(_split_lines(spark, data_dir), SEGMENT_FEATURES).held_out
+    stats = held_out.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.avg(F.col("total_cajas").cast("double")).alias("mean_total_cajas"),
+        F.avg(F.col("pares").cast("double")).alias("mean_pares"),
+        F.avg(F.col("pago").cast("double")).alias("mean_pago"),
+    )
+    brands = held_out.groupBy("segment", "marca").agg(F.count(F.lit(1)).alias("brand_lines"))
+    first = Window.partitionBy("segment").orderBy(F.col("brand_lines").desc(), F.col("marca").asc())
+    leading = (
+        brands.withColumn("_rank", F.row_number().over(first))
+        .where(F.col("_rank") == 1)
+        .select("segment", F.col("marca").alias("top_marca"), F.col("brand_lines").alias("top_marca_lines"))
+    )
+    return stats.join(leading, "segment", "left")

@@ -128,3 +128,23 @@ def test_prospect_segment_profile_matches_assignments(spark):
     assert sizes == {s: len(v) for s, v in want.items()}
     for s, v in want.items():
         assert means[s] == pytest.approx(sum(v) / len(v), rel=1e-9)
+
+
+def test_sales_segment_profile_matches_assignments(spark):
+    folder = data_dir("sf0.001")
+    held_out = retail.segment_lines(retail._split_lines(spark, folder), retail.SEGMENT_FEATURES).held_out
+    rows = held_out.select("segment", "marca", "pago").collect()
+    profile = {r.segment: r for r in retail.sales_segment_profile(spark, folder).collect()}
+    by_segment = {}
+    for r in rows:
+        by_segment.setdefault(r.segment, []).append(r)
+    assert set(profile) == set(by_segment)
+    for s, lines in by_segment.items():
+        p = profile[s]
+        assert p.n_lines == len(lines)
+        assert p.mean_pago == pytest.approx(sum(float(x.pago) for x in lines) / len(lines), rel=1e-9)
+        counts = {}
+        for x in lines:
+            counts[x.marca] = counts.get(x.marca, 0) + 1
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0]
+        assert (p.top_marca, p.top_marca_lines) == best

@@ -108,3 +108,15 @@ def test_profiles_count_clean_lines(spark):
     assert per_column == {c: 3 for c in retail.PROFILED_CATEGORIES}
     summary = {r.column_name: r for r in retail.sales_numeric_summary(spark, folder).collect()}
     assert summary["pares"].n_values == 3 and summary["pares"].mean == pytest.approx(2.0)
+
+
+def test_staging_twice_in_one_database_recreates_the_table(spark):
+    from clientscope.plans.tables import land_delimited
+    from clientscope.session import fresh_database
+
+    folder = _subscribers(spark)
+    database = fresh_database(spark, "t")
+    path = land_delimited(spark, folder, "subscribers")
+    first = collect_sorted(spark.table(telecom.stage_from_file(spark, path, database, multi_line=True)))
+    again = collect_sorted(spark.table(telecom.stage_from_file(spark, path, database, multi_line=True)))
+    assert first == again and len(first) == 7
