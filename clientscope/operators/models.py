@@ -31,7 +31,7 @@ from clientscope.functions.expressions import col
 # Training rows per partition of a fit: every iteration of an MLlib fit is a
 # job with one task per partition, so small training sets fit faster in few
 # partitions while large ones still spread over the whole cluster.
-ROWS_PER_FIT_PARTITION = 20_000
+ROWS_PER_FIT_PARTITION = 10_000
 
 
 def fit_partitions(spark, rows: int) -> int:
