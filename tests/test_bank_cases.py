@@ -137,3 +137,21 @@ def test_summary_columns(spark, small, parity):
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "bigint", "bigint", "double", "string", "string", "string", "string", "string"
     ]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, small):
+    from clientscope.plans.retail import jobs as retail
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = (
+                collect_sorted(summary.account_features(spark, small)),
+                collect_sorted(retail.sales_clean(spark, small)),
+                collect_sorted(catalog_jobs.district_cast(spark, small)),
+            )
+        assert results["true"] == results["false"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
