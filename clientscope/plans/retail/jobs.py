@@ -1,7 +1,8 @@
 """Retail case: clean receipt lines, profile them and segment them.
 
 Receipt lines come from a comma-delimited export read by its header, every
-column a string.  Cleaning, in order: rename awkward export headers, read
+column a string; the stored receipt table keeps the same text columns and is
+read directly wherever no export file is involved.  Cleaning, in order: rename awkward export headers, read
 the quantities and amounts as 32-bit floats (a text that is not a number
 becomes NULL), drop the columns the analysis does not use, and drop lines
 with a NULL or NaN left in any remaining column.
@@ -34,7 +35,7 @@ from clientscope.operators.profile import (
     numeric_summary,
 )
 from clientscope.operators.ranking import top_k
-from clientscope.plans.tables import land_delimited
+from clientscope.plans.tables import land_delimited, read_table
 from clientscope.session import materialize
 from clientscope.sources.catalog import describe_schema
 from clientscope.sources.files import read_delimited
@@ -90,16 +91,25 @@ def clean_receipts(raw: DataFrame) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return receipts_from_file(spark, land_delimited(spark, data_dir, "receipt_lines"), multi_line=True)
+    # The stored receipt table holds the export's columns as text, so the
+    # profiling and segmentation jobs read it directly: a columnar scan that
+    # reads only the columns each job uses.
+    return read_table(spark, data_dir, "receipt_lines")
 
 
 def sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt lines from the export: typed, unused columns dropped, incomplete lines removed."""
-    return clean_receipts(_raw(spark, data_dir))
+    """Receipt lines from the delimited export: typed, unused columns dropped, incomplete lines removed.
+
+    The stored table is landed as a comma-delimited export and read back by
+    its header, the way the export arrives; :func:`clean_receipts` does the
+    rest.  With a real export, call ``clean_receipts(receipts_from_file(...))``.
+    """
+    export = land_delimited(spark, data_dir, "receipt_lines")
+    return clean_receipts(receipts_from_file(spark, export, multi_line=True))
 
 
 def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column positions, names and types of the raw receipt export."""
+    """Column positions, names and types of the raw receipt table."""
     return describe_schema(_raw(spark, data_dir))
 
 
@@ -119,12 +129,12 @@ def sales_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value frequencies of seven categorical columns over clean lines."""
-    return category_profile(sales_clean(spark, data_dir), PROFILED_CATEGORIES)
+    return category_profile(clean_receipts(_raw(spark, data_dir)), PROFILED_CATEGORIES)
 
 
 def sales_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of boxes, pairs and payment."""
-    return numeric_summary(sales_clean(spark, data_dir), NUMERIC_COLUMNS)
+    return numeric_summary(clean_receipts(_raw(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 # ---------------------------------------------------------------- segments
@@ -143,7 +153,7 @@ class SalesSegmentation:
 
 
 def _split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(with_split(sales_clean(spark, data_dir)), "sales_lines")
+    return materialize(with_split(clean_receipts(_raw(spark, data_dir))), "sales_lines")
 
 
 def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1) -> SalesSegmentation:
