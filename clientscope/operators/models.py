@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 from clientscope.functions.expressions import col
 
 
-# Training rows per partition of a fit: every iteration of an MLlib fit is a
+# Training rows per partition of a fit.  Every iteration of an MLlib fit is a
 # job with one task per partition, so small training sets fit faster in few
-# partitions while large ones still spread over the whole cluster.
-ROWS_PER_FIT_PARTITION = 10_000
+# partitions while large ones still spread over the whole cluster.  A
+# classifier iteration costs little per row; a k-means iteration compares
+# every row with every centre, so it is worth spreading sooner.
+CLASSIFIER_ROWS_PER_PARTITION = 100_000
+KMEANS_ROWS_PER_PARTITION = 10_000
 
 
-def fit_partitions(spark, rows: int) -> int:
+def fit_partitions(spark, rows: int, rows_per_partition: int = CLASSIFIER_ROWS_PER_PARTITION) -> int:
     """Partitions for fitting ``rows`` rows, at most the shuffle partition count."""
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
 
 
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
-from clientscope.operators.models import centre_rows, fit_kmeans, fit_partitions, persisted, stable_layout
+from clientscope.operators.models import (
+    KMEANS_ROWS_PER_PARTITION,
+    centre_rows,
+    fit_kmeans,
+    fit_partitions,
+    persisted,
+    stable_layout,
+)
 from clientscope.plans.bank.credit import with_split
 from clientscope.plans.bank.summary import (
     NUMERIC_FEATURES,
@@ -51,7 +58,7 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, PROSPECT_FEATURES)
-    parts = fit_partitions(spark, train.count())
+    parts = fit_partitions(spark, train.count(), KMEANS_ROWS_PER_PARTITION)
     with persisted(stable_layout(features.transform(train), ["account_id"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
     held_out = model.transform(features.transform(test)).withColumn(

@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from clientscope.functions.expressions import cast_columns, split_side
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
-from clientscope.operators.models import fit_kmeans, fit_partitions, persisted, stable_layout
+from clientscope.operators.models import (
+    KMEANS_ROWS_PER_PARTITION,
+    fit_kmeans,
+    fit_partitions,
+    persisted,
+    stable_layout,
+)
 from clientscope.operators.profile import (
     category_profile,
     complete_row,
@@ -161,7 +167,7 @@ def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1
     train = lines.where(F.col("side") == "train")
     test = lines.where(F.col("side") == "test")
     features = fit_features(train, spec)
-    parts = fit_partitions(lines.sparkSession, train.count())
+    parts = fit_partitions(lines.sparkSession, train.count(), KMEANS_ROWS_PER_PARTITION)
     with persisted(stable_layout(features.transform(train), ["boleta", "codigo"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
     held_out = model.transform(features.transform(test)).withColumn(
