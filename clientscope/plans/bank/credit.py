@@ -92,7 +92,14 @@ def prepare_credit(spark: SparkSession, data_dir: str) -> CreditData:
 
 def fit_credit_models(data: CreditData, names=MODELS) -> dict:
     """Fit the named models on one persisted, stably laid-out copy of the training vectors."""
-    vectors = data.features.transform(data.train).withColumn("label", F.col("label").cast("double"))
+    # The label is declared binary, so a training split that happens to hold
+    # one class still yields two-class models and two-slot probabilities.
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+    vectors = (
+        data.features.transform(data.train)
+        .withColumn("label", F.col("label").cast("double"))
+        .withMetadata("label", binary)
+    )
     layout = stable_layout(vectors, KEYS, fit_partitions(vectors.sparkSession, data.n_train))
     fitters = {MODELS[0]: fit_logistic, MODELS[1]: fit_forest}
     with persisted(layout):

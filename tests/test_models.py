@@ -148,3 +148,25 @@ def test_sales_segment_profile_matches_assignments(spark):
             counts[x.marca] = counts.get(x.marca, 0) + 1
         best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0]
         assert (p.top_marca, p.top_marca_lines) == best
+
+
+def test_one_class_training_still_scores_both_classes(spark):
+    from helpers import district, write_tables
+    import datetime as dt
+
+    # Made-up bank with only good loans among borrowers.
+    t0 = dt.datetime(2024, 1, 1)
+    accounts = [(i, 1, "POPLATEK MESICNE", "190101") for i in range(1, 41)]
+    loans = [(i, i, "200101", "1000", "12", "90", "A") for i in range(1, 41)]
+    trans = [(i * 10 + j, i, "240101", "CREDIT", None, str(10 + j + i), "0", " ", None, None, t0)
+             for i in range(1, 41) for j in range(3)]
+    folder = write_tables(spark, {"districts": [district(1)], "bank_accounts": accounts,
+                                  "loans": loans, "bank_trans": trans})
+    data = credit.prepare_credit(spark, folder)
+    models = credit.fit_credit_models(data)
+    for name, model in models.items():
+        rows = credit.score_held_out(model, data, name).collect()
+        assert len(rows) == data.n_test
+        assert all(r.label == 0 and 0.0 <= r.probability <= 1.0 for r in rows)
+    auc = {r.model: r.auc for r in credit.credit_model_comparison(spark, folder).collect()}
+    assert auc == {"logistic_regression": None, "random_forest": None}
