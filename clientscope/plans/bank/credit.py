@@ -45,6 +45,7 @@ from clientscope.plans.bank.summary import (
     complete_features,
 )
 from clientscope.plans.tables import read_table
+from clientscope.operators.ranking import ordered_index
 from clientscope.session import materialize
 
 KEYS = ["account_id", "credit_grade"]
@@ -191,6 +192,7 @@ def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SCORE_COLUMNS = [*KEYS, "label", "probability", "prediction"]
+_SCORE_COLUMNS_WITH_MODEL = ["model", *_SCORE_COLUMNS]
 
 
 def credit_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +270,39 @@ def unemployment_default_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_pos, n_neg, auc = roc_auc(items, "score", "label")
     return spark.createDataFrame([(n_pos, n_neg, auc)], "n_pos bigint, n_neg bigint, auc double")
+
+
+def score_deciles(scores: DataFrame) -> DataFrame:
+    """Ten score bands per model with their bad-loan rate, the lift read-out.
+
+    Rows are ranked within each model by probability, highest first (ties
+    by account and grade); the row at position p of n falls in band
+    ``1 + floor(10 * (p - 1) / n)``.  Positions come from one distributed
+    sort of all models' rows and the small per-model row counts.
+    """
+    order = [F.col("model").asc(), F.col("probability").desc(), *[F.col(k).asc() for k in KEYS]]
+    numbered = ordered_index(scores.select("model", *KEYS, "label", "probability"), order, "_position")
+    per_model = numbered.groupBy("model").agg(
+        F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    banded = numbered.join(F.broadcast(per_model), "model").withColumn(
+        "decile",
+        (F.floor(F.lit(10) * (F.col("_position") - F.col("_first")) / F.col("_n")) + F.lit(1)).cast("int"),
+    )
+    return banded.groupBy("model", "decile").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("label").cast("bigint").alias("n_bad"),
+        (F.sum("label") / F.count(F.lit(1))).alias("bad_rate"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+
+
+def credit_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out borrowers in ten score bands per model, with each band's bad-loan rate."""
+    data = prepare_credit(spark, data_dir)
+    first, second = (
+        score_held_out(model, data, name).select(*_SCORE_COLUMNS_WITH_MODEL)
+        for name, model in fit_credit_models(data).items()
+    )
+    return score_deciles(first.unionByName(second))

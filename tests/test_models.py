@@ -170,3 +170,24 @@ def test_one_class_training_still_scores_both_classes(spark):
         assert all(r.label == 0 and 0.0 <= r.probability <= 1.0 for r in rows)
     auc = {r.model: r.auc for r in credit.credit_model_comparison(spark, folder).collect()}
     assert auc == {"logistic_regression": None, "random_forest": None}
+
+
+def test_score_deciles_match_brute_force(spark):
+    import math
+    import random
+
+    rnd = random.Random(8)
+    rows = [("m1" if i % 2 else "m2", i, "g", int(rnd.random() < 0.3), round(rnd.random(), 2), 0) for i in range(137)]
+    scores = spark.createDataFrame(
+        rows, "model string, account_id long, credit_grade string, label int, probability double, prediction int"
+    )
+    got = {(r.model, r.decile): (r.n_rows, r.n_bad) for r in credit.score_deciles(scores).collect()}
+    want = {}
+    for model in ("m1", "m2"):
+        ranked = sorted((r for r in rows if r[0] == model), key=lambda r: (-r[4], r[1], r[2]))
+        n = len(ranked)
+        for p, r in enumerate(ranked):
+            band = 1 + math.floor(10 * p / n)
+            a, b = want.get((model, band), (0, 0))
+            want[(model, band)] = (a + 1, b + r[3])
+    assert got == want
