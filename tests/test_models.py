@@ -191,3 +191,15 @@ def test_score_deciles_match_brute_force(spark):
             a, b = want.get((model, band), (0, 0))
             want[(model, band)] = (a + 1, b + r[3])
     assert got == want
+
+
+def test_class_probabilities_sum_to_one(spark, medium_credit):
+    from pyspark.ml.functions import vector_to_array
+
+    models = credit.fit_credit_models(medium_credit)
+    held_out = medium_credit.features.transform(medium_credit.test)
+    for model in models.values():
+        sums = model.transform(held_out).select(
+            F.aggregate(vector_to_array("probability"), F.lit(0.0), lambda acc, x: acc + x).alias("s")
+        )
+        assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
