@@ -174,3 +174,15 @@ def test_category_profile_counts_per_column(spark):
     df = spark.createDataFrame([(1, "x"), (1, "y"), (2, None)], "a long, b string")
     got = sorted((tuple(r) for r in category_profile(df, ["a", "b"]).collect()), key=str)
     assert got == sorted([("a", "1", 2), ("a", "2", 1), ("b", "x", 1), ("b", "y", 1), ("b", None, 1)], key=str)
+
+
+def test_lookup_join_over_the_broadcast_limit_splits_hot_keys(spark):
+    rows = [(7 if i % 2 == 0 else i % 50, i) for i in range(1000)]
+    facts = spark.createDataFrame(rows, "k long, i long")
+    lookup = spark.createDataFrame([(k, k * 10) for k in range(0, 45)], "k long, v long")
+    split = lookup_join(facts, lookup, "k", lookup_rows=45, hot_keys=frequent_keys(facts, "k", top=2), broadcast_rows=10)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan
+    assert sorted(map(tuple, split.select("k", "i", "v").collect())) == sorted(
+        map(tuple, facts.join(lookup, "k", "left").select("k", "i", "v").collect())
+    )
