@@ -10,9 +10,10 @@ each join sees one row per account instead of one per transaction:
    costs one partial row per task.
 3. ``loan_grades``: one row per account and distinct credit grade, counted
    in a single aggregation keyed by account.
-4. The three per-account frames are joined on ``account_id``; Spark keeps
-   them hash-partitioned on that key, so no join re-shuffles another's
-   output.  The small district table is looked up last.
+4. The accounts take their district facts from the small district table
+   (a lookup Spark broadcasts by its size), then the three per-account
+   frames are joined on ``account_id``; Spark keeps them hash-partitioned
+   on that key, so no join re-shuffles another's output.
 """
 
 from __future__ import annotations
