@@ -203,3 +203,12 @@ def test_class_probabilities_sum_to_one(spark, medium_credit):
             F.aggregate(vector_to_array("probability"), F.lit(0.0), lambda acc, x: acc + x).alias("s")
         )
         assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_kmeans_centres_name_every_slot(spark):
+    from clientscope.plans.bank.summary import NUMERIC_FEATURES
+
+    centres = prospects.prospect_kmeans_centres(spark, data_dir("sf0.001"))
+    first = [r.feature for r in centres.where("segment = 0").orderBy("slot").collect()]
+    assert first[-len(NUMERIC_FEATURES):] == NUMERIC_FEATURES
+    assert first[0].startswith("usage_frequency[") and any(f.startswith("region[") for f in first)
