@@ -1,0 +1,181 @@
+"""Corpus operators against brute force, on rows made up for the tests."""
+
+from __future__ import annotations
+
+import gzip
+import hashlib
+import os
+import random
+import re
+
+import numpy as np
+import pytest
+import sentencepiece
+from pyspark.sql import functions as F
+
+from clientscope.llm import articles, contamination, neighbours, passages, pieces, pseudonyms, repeats, simhash, toxicity, warc
+from clientscope.llm.components import components
+from clientscope.session import run_folder
+
+WORDS = "red blue green stone river cloud table chair paper light night water house field".split()
+DOCS = "doc_id long, text string, fp string, words int"  # with columns that operators use inside
+
+
+def prose(seed: int, n: int) -> str:
+    pick = random.Random(seed)
+    return " ".join(pick.choice(WORDS) + str(pick.randint(0, 99)) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Unique, copied, nearly copied, repeating, null, empty and very long texts."""
+    shared, near = prose(1, 60), prose(2, 200)
+    texts = [prose(3, 80), prose(3, 80), f"{prose(4, 30)} {shared} {prose(5, 30)}", f"{prose(6, 9)} {shared}", near,
+             near.replace(near.split()[99], "other", 1), None, "", " \n", "ab " * 300, "é" * 250, prose(7, 6000)]
+    return spark.createDataFrame([(i, t, None, 7) for i, t in enumerate(texts)], DOCS)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], DOCS)
+
+
+def test_components(spark):
+    links = spark.createDataFrame([(1, 2), (3, 2), (5, 4), (4, 5), (9, 9), (8, 7), (7, 3), (None, 1)], "a long, b long")
+    assert {(r.node, r.root) for r in components(links).collect()} == {(1, 1), (2, 1), (3, 1), (7, 1), (8, 1), (4, 4), (5, 4), (9, 9)}
+
+
+def test_near_duplicates(docs, empty):
+    got = {r.doc_id: (r.fp, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    fps = {i: v[0] % 2**64 for i, v in got.items()}
+    root = {i: i for i in fps}
+    for _ in fps:
+        for a in fps:
+            for b in fps:
+                if (fps[a] ^ fps[b]).bit_count() <= 2:
+                    root[a] = root[b] = min(root[a], root[b])
+    assert {i: v[1] for i, v in got.items()} == root
+    assert simhash.near_duplicates(empty).count() == 0
+
+
+def test_contamination(spark, docs, empty):
+    item = " ".join(docs.where("doc_id = 3").first().text.split()[20:45])
+    items = spark.createDataFrame([(7, item), (8, item.upper()), (9, None), (10, "ab"), (None, "x")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.item_ids) for r in contamination.contamination(docs, items).collect()}
+    assert got == {i: {2: (25, ["7", "8"]), 3: (25, ["7", "8"]), 9: (300, ["10"])}.get(i, (0, [])) for i in range(12)}
+    assert contamination.contamination(empty, items).count() == 0
+
+
+def test_proximity_match(spark):
+    index = contamination.build_index(spark.createDataFrame([(1, "one two extra three")], "doc_id long, text string"))
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    assert [r.exact for r in contamination.search(index, items, 3, slop=1).collect()] == [False]
+
+
+def test_repeated_substrings(docs, empty):
+    seen, want = set(), {}
+    for r in docs.orderBy("doc_id").collect():
+        data = (r.text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for s in range(len(data) - 99):
+            gone[s : s + 100] |= (part := data[s : s + 100]) in seen
+            seen.add(part)
+        want[r.doc_id] = bytes(b for b, g in zip(data, gone) if not g)
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == want
+    assert repeats.remove_repeats(empty).count() == 0
+
+
+def test_compact_windows():
+    values = np.random.default_rng(5).permutation(60).astype(np.uint64)
+    windows = passages.compact_windows(values, 12)
+    for i in range(60):
+        for j in range(i + 11, 60):
+            low = i + int(np.argmin(values[i : j + 1]))
+            assert sum(a <= i <= c <= j <= b for a, c, b in windows) == 1 and any(c == low and a <= i and j <= b for a, c, b in windows)
+
+
+def test_shared_passages(docs, empty):
+    found = {(r.doc_id, r.source_id) for r in passages.near_passages(docs).collect()}
+    assert found == {(1, 0), (3, 2), (5, 4)}
+    assert passages.near_passages(empty).count() == 0
+
+
+def test_pieces_equal_the_library(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    pick, letters = random.Random(4), "aaeetthhlrwsn  \n\t_-129éß中😀"
+    transducer = pieces.load(path)
+    encode = transducer.encoder()
+    for _ in range(500):
+        text = "".join(pick.choice(letters) for _ in range(pick.randint(0, 40)))
+        assert encode(text).tolist() == library.encode(text) and transducer.decode(encode(text)) == text
+    rows = docs.join(pieces.tokenise(docs, transducer).withColumnRenamed("text", "back"), "doc_id").collect()
+    assert len(rows) == 12 and all(r.back == (r.text or "") for r in rows)
+
+
+def test_pseudonyms(spark, docs):
+    text = "born 1980-02-29, card 4111 1111 1111 1111, call +1 (743) 555-3824, at 10.0.0.1 or ann.lee7@mail.example; 4111111111111112 and 999.1.1.1 stay"
+    df = spark.createDataFrame([(1, text), (2, "4111111111111111"), (3, None)], "doc_id long, text string")
+    one, two, none = pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect()
+    assert one.n_replaced == 5 and none.text is None and one.text.endswith("4111111111111112 and 999.1.1.1 stay")
+    card = re.search(r"card ([\d ]+)", one.text)[1]
+    digits = [int(d) for d in card.replace(" ", "")][::-1]
+    assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+    assert card.replace(" ", "") == two.text != "4111111111111111"
+    assert re.fullmatch(r"born \d{4}-\d\d-\d\d, card \d{4} \d{4} \d{4} \d{4}, call \+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}, at [\d.]+ or [a-z]{3}\.[a-z]{3}\d@mail\.example; .*", one.text)
+    assert pseudonyms.pseudonymise(docs, "secret").where("n_replaced > 0").count() == 0
+
+
+def test_pseudonyms_are_a_permutation(spark):
+    df = spark.range(2000).select(F.col("id").alias("doc_id"), F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
+    assert pseudonyms.pseudonymise(df, "k").select("text").distinct().count() == 2000
+
+
+def test_toxicity_on_held_out_texts(spark):
+    # Made-up rude word; half of the labelled texts hold it.
+    text = lambda i: prose(i, 40) + (" zounderkite" if i % 2 else "")
+    df = spark.createDataFrame([(i, text(i)) for i in range(300)] + [(300, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(200)] + [(201, None, 1)], "doc_id long, quality int, toxic int")
+    chain = toxicity.fit_chain(df, labels, ["quality", "toxic"])
+    got = df.where("doc_id >= 200").select("doc_id", chain.probabilities(F.col("text")).alias("p")).collect()
+    assert all((r.p.p_toxic >= 0.5) == (r.doc_id % 2 == 1) for r in got)
+    with pytest.raises(ValueError):
+        toxicity.fit_chain(df, labels.limit(0), ["toxic"])
+
+
+def test_page_texts(spark):
+    page = ("<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div><article><h1>Cats &amp; dogs</h1>"
+            "<p>First  <b>bold</b>\nline.<p>Second<br>line<!-- no --><script>var a='</p>'</script></p><div id=comments>Nice</div></article><footer>End</footer>")
+    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<p>" + "word " * 50_000)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in articles.extract(pages, articles.learn_weights(pages)).collect()}
+    assert got == {1: "Cats & dogs\n\nFirst bold line.\n\nSecond line", 2: "", 3: "", 4: ("word " * 50_000).strip()}
+
+
+def test_archives(spark):
+    big = "<p>é</p>" * 200
+    pages = spark.createDataFrame([(1, "http://a", big), (2, None, big), (3, "http://b", "small"), (4, "http://c", "small"), (5, "http://d", None)], "page_id long, url string, html string")
+    folder = "file://" + run_folder(spark, "warc").removeprefix("file://").removeprefix("file:")
+    index = warc.write_archives(pages, folder)
+    got = {r.page_id: r for r in warc.read_records(index, folder).collect()}
+    assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {1: ("revisit", 2), **{i: ("response", None) for i in (2, 3, 4, 5)}}
+    assert got[2].html == big and got[5].html == "" and got[1].payload_bytes == len(big.encode())
+    assert got[1].payload_digest == hashlib.sha1(big.encode()).hexdigest()
+    assert [r.html for r in warc.read_records(index.where("page_id = 3"), folder).collect()] == ["small"]
+    with open(index.first().path, "rb") as file:
+        assert gzip.decompress(file.read()).startswith(b"WARC/1.1\r\n")
+
+
+def test_neighbours(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((800, 16))
+    vectors[5] = vectors[4]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id % 20 = 0"), 10).collect()
+    hits = 0
+    for q in range(0, 800, 20):
+        score = (vectors * vectors[q]).sum(1)
+        score[q] = -np.inf
+        hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(-score)[:10].tolist()))
+    assert len(got) == 400 and hits / 400 >= 0.9
+    assert neighbours.nearest(df.where("vec_id > 899"), df).count() == 0
