@@ -67,14 +67,19 @@ def usage_frequency(frequency: Column | str) -> Column:
     return recode(frequency, STATEMENT_FREQUENCIES)
 
 
+# What counts as a number in text: digits with a '.', a sign and an exponent.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(column: Column | str, to: DataType | str, strict: bool = False) -> Column:
     """Read text as a number; text that is not one becomes NULL.
 
+    Texts like ``1d``, ``0x1p3`` or ``NaN`` are no numbers, though a cast takes them.
     ``strict=True`` raises on bad text instead, under ANSI rules.  A decimal
     comma (``380,8``) is not a number here.
     """
     c = col(column) if isinstance(column, str) else column
-    return c.cast(to) if strict else c.try_cast(to)
+    return c.cast(to) if strict else F.when(c.cast("string").rlike(NUMBER), c.try_cast(to))
 
 
 def parse_money(column: Column | str) -> Column:

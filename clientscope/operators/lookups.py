@@ -18,6 +18,8 @@ from clientscope.functions.expressions import col
 BROADCAST_ROWS = 100_000
 # How many of the most frequent keys are split off a shuffled join.
 HOT_KEYS = 1000
+# Over how many shuffle keys the rows of hot and NULL keys are spread.
+SALTS = 10_000
 
 
 def frequent_keys(df: DataFrame, key: str, top: int = HOT_KEYS) -> DataFrame:
@@ -44,18 +46,24 @@ def lookup_join(
     ``lookup_rows`` is the lookup's row count when the caller knows it; at or
     under ``broadcast_rows`` the lookup is broadcast.  Otherwise
     ``hot_keys``, a frame of at most ``broadcast_rows`` keys expected to be
-    frequent in ``df``, routes the rows of those keys through a broadcast
-    join and the others through a shuffle join.  ``how`` is ``left`` or
+    frequent in ``df``, gives the rows of those keys their facts by broadcast
+    and the others by shuffle, in one pass over ``df``.  ``how`` is ``left`` or
     ``inner``.
     """
     if lookup_rows is not None and lookup_rows <= broadcast_rows:
         return df.join(F.broadcast(lookup), key, how)
     if hot_keys is None:
         return df.join(lookup, key, how)
-    hot = F.broadcast(hot_keys.select(key).distinct().withColumn("_hot", F.lit(True)))
-    marked = df.join(hot, key, "left")
-    hot_lookup = lookup.join(hot.drop("_hot"), key, "left_semi")
-    cold_lookup = lookup.join(hot.drop("_hot"), key, "left_anti")
-    hot_rows = marked.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_lookup), key, how)
-    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot").join(cold_lookup, key, how)
-    return hot_rows.unionByName(cold_rows)
+    facts = F.struct(*[col(c) for c in lookup.columns if c != key], F.lit(True).alias("_known"))
+    known = lookup.select(key, facts.alias("_facts"))
+    hot = hot_keys.select(key).distinct().join(known, key, "left").select(key, F.lit(True).alias("_hot"), F.col("_facts").alias("_hot_facts"))
+    # Hot and NULL keys have their facts or can have none: a salt spreads them
+    # over the shuffle, where only rows of salt 0 find a match.
+    settled = F.col("_hot").isNotNull() | col(key).isNull()
+    salt = F.when(settled, 1 + F.pmod(F.monotonically_increasing_id(), F.lit(SALTS))).otherwise(0).cast("long")
+    rows = df.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    found = rows.join(known.withColumn("_salt", F.lit(0).cast("long")), [key, "_salt"], "left")
+    found = found.withColumn("_facts", F.coalesce("_hot_facts", "_facts"))
+    if how == "inner":
+        found = found.where(F.col("_facts").isNotNull())
+    return found.select(*[col(c) for c in df.columns], *[F.col("_facts")[c].alias(c) for c in lookup.columns if c != key])

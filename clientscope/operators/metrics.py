@@ -18,6 +18,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientscope.operators.models import persisted
+
 
 def roc_auc(df: DataFrame, score: str, label: str) -> tuple[int, int, float | None]:
     """``(n_pos, n_neg, auc)``; a label above 0.5 is positive.
@@ -27,16 +29,17 @@ def roc_auc(df: DataFrame, score: str, label: str) -> tuple[int, int, float | No
     """
     rows = df.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label"))
     rows = rows.where(F.col("score").isNotNull() & F.col("label").isNotNull())
-    counts = rows.agg(
-        F.count_if(F.col("label") > 0.5).alias("pos"), F.count_if(F.col("label") <= 0.5).alias("neg")
-    ).first()
-    n_pos, n_neg = int(counts["pos"]), int(counts["neg"])
-    if n_pos == 0 or n_neg == 0:
-        return n_pos, n_neg, None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
-    )
-    return n_pos, n_neg, float(evaluator.evaluate(rows))
+    with persisted(rows):
+        counts = rows.agg(
+            F.count_if(F.col("label") > 0.5).alias("pos"), F.count_if(F.col("label") <= 0.5).alias("neg")
+        ).first()
+        n_pos, n_neg = int(counts["pos"]), int(counts["neg"])
+        if n_pos == 0 or n_neg == 0:
+            return n_pos, n_neg, None
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
+        )
+        return n_pos, n_neg, float(evaluator.evaluate(rows))
 
 
 def silhouette(

@@ -1,8 +1,8 @@
 """Model fitting and scoring with MLlib.
 
 Fits are made reproducible by giving the training rows a fixed layout
-first: hash-partitioned by a key into a fixed number of partitions and
-sorted within them.  MLlib's random sampling (forest bootstraps, k-means||
+first: hash-partitioned by a key into a number of partitions that follows from
+the row count alone, and sorted within them by all columns.  MLlib's random sampling (forest bootstraps, k-means||
 seeding) then sees the same rows in the same places on every run, whatever
 layout the input arrived in.
 """
@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from clientscope.functions.expressions import col
 
@@ -37,22 +38,22 @@ CLASSIFIER_ROWS_PER_PARTITION = 100_000
 KMEANS_ROWS_PER_PARTITION = 10_000
 
 
-def fit_partitions(spark, rows: int, rows_per_partition: int = CLASSIFIER_ROWS_PER_PARTITION) -> int:
-    """Partitions for fitting ``rows`` rows, at most the shuffle partition count."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+def fit_partitions(rows: int, rows_per_partition: int = CLASSIFIER_ROWS_PER_PARTITION) -> int:
+    """Partitions for fitting ``rows`` rows; no session setting changes them."""
+    return max(1, math.ceil(rows / rows_per_partition))
 
 
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Repartition by ``keys`` into a fixed count and sort within partitions.
 
-    The same rows then always land in the same partitions in the same order.
-    Without ``partitions`` the count follows the row count.
+    The same rows then always land in the same partitions in the same order:
+    rows of equal keys are sorted by their other plain columns.  Without
+    ``partitions`` the count follows the row count.
     """
-    spark = df.sparkSession
-    n = partitions or fit_partitions(spark, df.count())
+    n = partitions or fit_partitions(df.count())
+    plain = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType) and f.name not in keys]
     return df.repartition(n, *[col(k) for k in keys]).sortWithinPartitions(
-        *[col(k) for k in keys]
+        *[col(k) for k in [*keys, *plain]]
     )
 
 

@@ -173,4 +173,4 @@ def payment_orders_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = ordered_index(
         orders, [F.col("account_id").asc(), F.col("order_id").asc()], "position", start=1
     )
-    return ranked.select("position", *orders.columns)
+    return ranked.select("position", *orders.columns).orderBy("position")

@@ -37,7 +37,9 @@ from clientscope.operators.models import (
     positive_probability,
     stable_layout,
 )
+from clientscope.plans.bank.catalog_jobs import register_bank_tables
 from clientscope.plans.bank.summary import (
+    FEATURES_VIEW,
     NUMERIC_FEATURES,
     BankTables,
     account_features_frame,
@@ -46,7 +48,8 @@ from clientscope.plans.bank.summary import (
 )
 from clientscope.plans.tables import read_table
 from clientscope.operators.ranking import ordered_index
-from clientscope.session import materialize
+from clientscope.session import fresh_database, materialize
+from clientscope.sources.catalog import replace_view
 
 KEYS = ["account_id", "credit_grade"]
 # Feature vector of the credit models: one-hot frequency and region, then
@@ -60,9 +63,9 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("side", split_side(["account_id"]))
 
 
-def labelled_borrowers(tables: BankTables) -> DataFrame:
+def labelled_borrowers(features: DataFrame) -> DataFrame:
     """Complete borrower rows with ``label`` (1 for a bad loan) and ``side``."""
-    rows = borrowers(complete_features(account_features_frame(tables)))
+    rows = borrowers(complete_features(features))
     labelled = rows.withColumn(
         "label", F.col("credit_grade").isin(*BAD_LOAN_GRADES).cast("int")
     )
@@ -80,8 +83,13 @@ class CreditData:
 
 
 def prepare_credit(spark: SparkSession, data_dir: str) -> CreditData:
+    """Prepare the account features of a data folder for the credit models."""
+    return prepare_features(account_features_frame(BankTables.load(spark, data_dir)))
+
+
+def prepare_features(account_features: DataFrame) -> CreditData:
     """Save the labelled rows and fit the feature encoders on training rows."""
-    rows = materialize(labelled_borrowers(BankTables.load(spark, data_dir)), "credit_rows")
+    rows = materialize(labelled_borrowers(account_features), "credit_rows")
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     sizes = rows.agg(
@@ -101,7 +109,7 @@ def fit_credit_models(data: CreditData, names=MODELS) -> dict:
         .withColumn("label", F.col("label").cast("double"))
         .withMetadata("label", binary)
     )
-    layout = stable_layout(vectors, KEYS, fit_partitions(vectors.sparkSession, data.n_train))
+    layout = stable_layout(vectors, KEYS, fit_partitions(data.n_train))
     fitters = {MODELS[0]: fit_logistic, MODELS[1]: fit_forest}
     with persisted(layout):
         return {name: fitters[name](layout) for name in names}
@@ -182,8 +190,15 @@ def holdout_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ROC area of both classifiers trained on one split."""
-    data = prepare_credit(spark, data_dir)
+    """Held-out ROC area of both classifiers trained on one split.
+
+    Registers the bank files as tables, publishes the account features over them as a
+    view and trains from that view.
+    """
+    database = fresh_database(spark, "bank")
+    register_bank_tables(spark, data_dir, database)
+    tables = BankTables(*(spark.table(f"{database}.{t}") for t in ("trans", "account", "loan", "district")))
+    data = prepare_features(replace_view(spark, FEATURES_VIEW, account_features_frame(tables)))
     rows = []
     for name, model in fit_credit_models(data).items():
         _, _, auc = roc_auc(score_held_out(model, data, name), "probability", "label")
@@ -223,15 +238,11 @@ def credit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-class grade model's ROC area, scored on the predicted class index.
+def _grade_predictions(spark: SparkSession, data_dir: str):
+    """Models of all five grades: (training rows, held-out rows, grade vocabulary, scored held-out rows by model).
 
-    All complete accounts (borrowers and not) are used, the label is the
-    grade's frequency index over all rows, the account id is a feature,
-    and the binary ROC area treats every class above 0 as positive and the
-    predicted class index as the score.  This measures "the most frequent
-    grade against the rest"; it is kept for comparison with figures
-    computed that way, not as a model-quality measure.
+    All complete accounts are used, borrowers or not.  The label is the grade's
+    frequency index over all rows and the account id is a feature.
     """
     rows = materialize(
         with_split(complete_features(account_features_frame(BankTables.load(spark, data_dir)))),
@@ -244,17 +255,34 @@ def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = FeatureSpec(one_hot=["usage_frequency", "region"], numeric=["account_id", *NUMERIC_FEATURES])
     features = fit_features(train, spec)
     n_train, n_test = train.count(), test.count()
-    layout = stable_layout(features.transform(train), KEYS, fit_partitions(spark, n_train))
+    layout = stable_layout(features.transform(train), KEYS, fit_partitions(n_train))
     with persisted(layout):
         models = ((MODELS[0], fit_logistic(layout)), (MODELS[1], fit_forest(layout)))
-    test_vec = features.transform(test)
-    out = []
-    for name, model in models:
-        _, _, auc = roc_auc(model.transform(test_vec), "prediction", "label")
-        out.append((name, n_train, n_test, auc))
+    vectors = features.transform(test)
+    return n_train, n_test, grades, {name: model.transform(vectors) for name, model in models}
+
+
+def credit_grade_auc_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-class grade model's ROC area, scored on the predicted class index.
+
+    The area treats every class above 0 as positive and the predicted class index as
+    the score.  This measures "the most frequent grade against the rest"; it is kept for
+    comparison with figures computed that way, not as a model-quality measure.
+    """
+    n_train, n_test, _, scored = _grade_predictions(spark, data_dir)
+    out = [(name, n_train, n_test, roc_auc(rows, "prediction", "label")[2]) for name, rows in scored.items()]
     return spark.createDataFrame(out, "model string, n_train bigint, n_test bigint, auc double")
 
 
+def credit_grade_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accounts per true and predicted credit grade, for models of all five grades."""
+    _, _, grades, scored = _grade_predictions(spark, data_dir)
+    names = grades.table.select(F.col("index").cast("double").alias("prediction"), F.col("value").alias("predicted_grade"))
+    first, second = (rows.select(F.lit(name).alias("model"), "credit_grade", "prediction") for name, rows in scored.items())
+    counts = first.unionByName(second).groupBy("model", "credit_grade", "prediction").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(F.broadcast(names), "prediction").select("model", "credit_grade", "predicted_grade", "n_rows")
+
+
 def unemployment_default_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well district unemployment alone ranks bad loans above good ones."""
     loans = read_table(spark, data_dir, "loans").where(F.col("status").isin("A", "B", "C", "D"))

@@ -33,6 +33,7 @@ from clientscope.plans.bank.summary import (
     complete_features,
     prospects,
 )
+from clientscope.plans.segments import silhouette_view
 from clientscope.session import materialize
 
 # One-hot frequency and region, then the eight numeric facts, each divided
@@ -58,18 +59,22 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, PROSPECT_FEATURES)
-    parts = fit_partitions(spark, train.count(), KMEANS_ROWS_PER_PARTITION)
+    parts = fit_partitions(train.count(), KMEANS_ROWS_PER_PARTITION)
     with persisted(stable_layout(features.transform(train), ["account_id"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
-    held_out = model.transform(features.transform(test)).withColumn(
-        "segment", F.col("segment").cast("int")
-    )
+    assigned = model.transform(features.transform(test)).withColumn("segment", F.col("segment").cast("int"))
+    held_out = materialize(assigned.select("account_id", *NUMERIC_FEATURES, "features", "segment"), "prospect_held_out")
     return Segmentation(features, model, held_out)
 
 
 def prospect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment of each held-out prospect account."""
-    return segment_prospects(spark, data_dir).held_out.select("account_id", "segment")
+    """The segment of each held-out prospect account.
+
+    Their mean silhouette is published as the view ``prospect_segments_silhouette``.
+    """
+    held_out = segment_prospects(spark, data_dir).held_out
+    silhouette_view(held_out, "prospect_segments_silhouette")
+    return held_out.select("account_id", "segment")
 
 
 def prospect_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +86,7 @@ def prospect_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospect_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the held-out prospects under their segments."""
-    seg = segment_prospects(spark, data_dir)
-    n, k, score = silhouette(seg.held_out, "features", "segment")
-    return spark.createDataFrame([(n, k, score)], "n_points bigint, n_segments bigint, silhouette double")
+    return silhouette_view(segment_prospects(spark, data_dir).held_out, "prospect_segments_silhouette")
 
 
 def region_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import cast_columns, split_side
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
-from clientscope.operators.metrics import silhouette
+from clientscope.plans.segments import silhouette_view
 from clientscope.operators.models import (
     KMEANS_ROWS_PER_PARTITION,
     fit_kmeans,
@@ -47,7 +47,7 @@ from clientscope.sources.catalog import describe_schema
 from clientscope.sources.files import read_delimited
 
 # Export headers that are awkward to address, and the names the jobs use.
-HEADER_RENAMES = {"T.cajas": "total_cajas", "Total($)": "total", "Desc($)": "descuento", "Pago($)": "pago"}
+HEADER_RENAMES = {"FECHA DE INGRESO": "fecha_ingreso", "T.cajas": "total_cajas", "Total($)": "total", "Desc($)": "descuento", "Pago($)": "pago"}
 # Quantities and amounts read as 32-bit floats.
 FLOAT_COLUMNS = ["total_cajas", "pares", "total", "descuento", "pago"]
 # Columns the analysis does not use.
@@ -92,7 +92,7 @@ def typed_receipts(raw: DataFrame) -> DataFrame:
 
 def clean_receipts(raw: DataFrame) -> DataFrame:
     """Typed receipt lines without unused columns and without incomplete lines."""
-    kept = typed_receipts(raw).drop(*DROPPED_COLUMNS)
+    kept = typed_receipts(raw).drop(*DROPPED_COLUMNS).select(*CLEAN_COLUMNS)
     return kept.where(complete_row(kept))
 
 
@@ -167,18 +167,21 @@ def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1
     train = lines.where(F.col("side") == "train")
     test = lines.where(F.col("side") == "test")
     features = fit_features(train, spec)
-    parts = fit_partitions(lines.sparkSession, train.count(), KMEANS_ROWS_PER_PARTITION)
+    parts = fit_partitions(train.count(), KMEANS_ROWS_PER_PARTITION)
     with persisted(stable_layout(features.transform(train), ["boleta", "codigo"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
-    held_out = model.transform(features.transform(test)).withColumn(
-        "segment", F.col("segment").cast("int")
-    )
+    assigned = model.transform(features.transform(test)).withColumn("segment", F.col("segment").cast("int"))
+    held_out = materialize(assigned.select(*CLEAN_COLUMNS, "features", "segment"), "sales_held_out")
     return SalesSegmentation(features, model, held_out)
 
 
 def sales_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out clean lines with the k-means segment of each."""
+    """Held-out clean lines with the k-means segment of each.
+
+    Their mean silhouette is published as the view ``sales_segments_silhouette``.
+    """
     seg = segment_lines(_split_lines(spark, data_dir), SEGMENT_FEATURES)
+    silhouette_view(seg.held_out, "sales_segments_silhouette")
     return seg.held_out.select(*CLEAN_COLUMNS, "segment")
 
 
@@ -191,13 +194,12 @@ def sales_segments_ordinal_client(spark: SparkSession, data_dir: str) -> DataFra
 def sales_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the held-out lines under their segments."""
     seg = segment_lines(_split_lines(spark, data_dir), SEGMENT_FEATURES)
-    n, k, score = silhouette(seg.held_out, "features", "segment")
-    return spark.createDataFrame([(n, k, score)], "n_points bigint, n_segments bigint, silhouette double")
+    return silhouette_view(seg.held_out, "sales_segments_silhouette")
 
 
 def client_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training customers by descending line count, with their ordinal index."""
-    train = _split_lines(spark, data_dir).where(F.col("side") == "train")
+    train = with_split(clean_receipts(_raw(spark, data_dir))).where(F.col("side") == "train")
     vocab = learn_vocabulary(train, "cliente")
     return vocab.table.select(
         F.col("value").alias("cliente"), F.col("n_rows").alias("n_lines"), "index"
