@@ -24,6 +24,7 @@ FOLDS = 3
 #: between the classes are smaller, gets no weight.
 SLOTS, LEAST_ROWS, LEAST_ODDS = 1 << 18, 5, 1.5
 STEM = 5
+_AT_ONCE = 1 << 20
 #: From this probability on, a document counts as toxic.
 TOXIC = 0.5
 _WORD = re.compile(r"[^\W_]+")
@@ -40,22 +41,26 @@ def _sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def _fit(slots: list[np.ndarray], before: np.ndarray, y: np.ndarray, steps: int = 80, rate: float = 0.1, shrink: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model: one for each slot, then for each probability before it, then the constant.
+def _fit(row: np.ndarray, slot: np.ndarray, before: np.ndarray, y: np.ndarray, used: np.ndarray, steps: int = 80, rate: float = 0.1, shrink: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model of the ``used`` rows: one for each slot, then for each probability before it, then the constant.
 
-    A slot enters scaled by its log odds between the classes, and only where these tell
-    them apart, so that the many neutral words of a long text don't add up.
+    ``row`` and ``slot`` list the slots of all rows.  A slot enters scaled by its log odds
+    between the classes, and only where these tell them apart, so that the many neutral
+    words of a long text don't add up.
     """
-    row, slot = np.repeat(np.arange(len(y)), [len(s) for s in slots]), np.concatenate(slots)
-    of_one, of_all = np.bincount(slot, weights=y[row], minlength=SLOTS), np.bincount(slot, minlength=SLOTS)
-    odds = np.log((of_one + 1) / (y.sum() + 2)) - np.log((of_all - of_one + 1) / (len(y) - y.sum() + 2))
-    odds[(of_all < LEAST_ROWS) | (np.abs(odds) < LEAST_ODDS)] = 0
-    row, slot = row[odds[slot] != 0], slot[odds[slot] != 0]
+    parts = [slice(i, i + _AT_ONCE) for i in range(0, len(slot), _AT_ONCE)]
+    count = lambda rows: sum((np.bincount(slot[p][rows[row[p]]], minlength=SLOTS) for p in parts), np.zeros(SLOTS, np.int64))
+    one, zero = used & (y == 1), used & (y != 1)
+    of_one, of_zero = count(one), count(zero)
+    odds = np.log((of_one + 1) / (one.sum() + 2)) - np.log((of_zero + 1) / (zero.sum() + 2))
+    odds[(of_one + of_zero < LEAST_ROWS) | (np.abs(odds) < LEAST_ODDS)] = 0
+    telling = (odds != 0)[slot] & used[row]
+    row, slot = row[telling], slot[telling]
     dense = np.column_stack([before, np.ones(len(y))])
     w, m, v = (np.zeros(SLOTS + dense.shape[1]) for _ in range(3))
     for t in range(1, steps + 1):  # Adam over all rows
         z = np.bincount(row, weights=(odds * w[:SLOTS])[slot], minlength=len(y)) + dense @ w[SLOTS:]
-        off = (_sigmoid(z) - y) / len(y)
+        off = (_sigmoid(z) - y) * used / used.sum()
         g = np.concatenate([odds * np.bincount(slot, weights=off[row], minlength=SLOTS), off @ dense]) + shrink * w
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
@@ -63,8 +68,14 @@ def _fit(slots: list[np.ndarray], before: np.ndarray, y: np.ndarray, steps: int
     return w
 
 
-def _predict(w: np.ndarray, slots: list[np.ndarray], before: np.ndarray) -> np.ndarray:
-    return _sigmoid(np.array([w[s].sum() for s in slots]) + before @ w[SLOTS:-1] + w[-1])
+def _predict(w: np.ndarray, row: np.ndarray, slot: np.ndarray, before: np.ndarray) -> np.ndarray:
+    weighed = (w[:SLOTS] != 0)[slot]
+    return _sigmoid(np.bincount(row[weighed], weights=w[slot[weighed]], minlength=len(before)) + before @ w[SLOTS:-1] + w[-1])
+
+
+def _listed(slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the slot of each slot of each row."""
+    return np.repeat(np.arange(len(slots), dtype=np.int32), [len(s) for s in slots]), np.concatenate([np.empty(0, np.int32), *slots]).astype(np.int32, copy=False)
 
 
 @dataclass
@@ -81,10 +92,10 @@ class ToxicityChain:
 
         @pandas_udf(", ".join(f"{n} double" for n in names))
         def chained(texts: pd.Series) -> pd.DataFrame:
-            slots = [term_slots(t) for t in texts]
-            seen = np.empty((len(slots), 0))
+            row, slot = _listed([term_slots(t) for t in texts])
+            seen = np.empty((len(texts), 0))
             for w in weights.value:
-                seen = np.column_stack([seen, _predict(w, slots, seen)])
+                seen = np.column_stack([seen, _predict(w, row, slot, seen)])
             return pd.DataFrame(seen, columns=names)
 
         return chained(text)
@@ -97,9 +108,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], fit_row
     Raises ValueError when no labelled document is left.
     """
 
-    @pandas_udf("array<int>")
+    @pandas_udf("binary")
     def slotted(texts: pd.Series) -> pd.Series:
-        return texts.map(term_slots)
+        return pd.Series([term_slots(t).astype("<i4").tobytes() for t in texts], dtype=object)
 
     labelled = labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).dropna().dropDuplicates(["doc_id"])
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
@@ -107,16 +118,19 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], fit_row
     rows = rows.toPandas().sort_values("doc_id", ignore_index=True)
     if rows.empty:
         raise ValueError("no document has all the labels " + ", ".join(categories))
-    slots, fold, seen, weights = [np.asarray(s, np.int64) for s in rows["slots"]], np.arange(len(rows)) % FOLDS, np.empty((len(rows), 0)), []
+    slots, times = [np.frombuffer(s, "<i4") for s in rows.pop("slots")], np.zeros(SLOTS, np.int32)
+    for own in slots:
+        times[own] += 1
+    slots = [own[times[own] >= LEAST_ROWS] for own in slots]
+    row, slot = _listed(slots)
+    del slots
+    fold, seen, weights = np.arange(len(rows)) % FOLDS, np.empty((len(rows), 0)), []
     for c in categories:
-        y, held = rows[c].to_numpy(), np.empty(len(rows))
-        weights.append(_fit(slots, seen, y))
+        y, held = rows[c].to_numpy(), np.full(len(rows), rows[c].mean())
+        weights.append(_fit(row, slot, seen, y, np.ones(len(y), bool)))
         for k in range(FOLDS if c != categories[-1] else 0):
-            out, rest = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
-            if len(rest):
-                held[out] = _predict(_fit([slots[i] for i in rest], seen[rest], y[rest]), [slots[i] for i in out], seen[out])
-            else:
-                held[out] = y.mean()
+            if (fold != k).any():
+                held[fold == k] = _predict(_fit(row, slot, seen, y, fold != k), row, slot, seen)[fold == k]
         seen = np.column_stack([seen, held])
     return ToxicityChain(list(categories), weights)
 
