@@ -26,7 +26,7 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-KEPT_WORDS = 600_000
+KEPT_WORDS = 100_000
 #: What an uncovered character costs beyond the rarest piece of a unigram model.
 _UNKNOWN = 10.0
 
@@ -126,7 +126,7 @@ class PieceTransducer:
 
     def _merge_path(self) -> Callable[[str], list[str]]:
         """Finder of the one path of finite weight: no place is reached by two paths, so each is tried once."""
-        follows, ids = lru_cache(1 << 20)(self._follows), self.ids
+        follows, ids = lru_cache(1 << 17)(self._follows), self.ids
         reach = {}  # the longest piece that begins with two characters
         for p in ids:
             reach[p[:2]] = max(len(p), reach.get(p[:2], 1))
