@@ -182,7 +182,7 @@ def test_lookup_join_over_the_broadcast_limit_splits_hot_keys(spark):
     lookup = spark.createDataFrame([(k, k * 10) for k in range(0, 45)], "k long, v long")
     split = lookup_join(facts, lookup, "k", lookup_rows=45, hot_keys=frequent_keys(facts, "k", top=2), broadcast_rows=10)
     plan = split._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" in plan
+    assert "Union" not in plan and "_salt" in plan  # one pass, hot keys spread by a salt
     assert sorted(map(tuple, split.select("k", "i", "v").collect())) == sorted(
         map(tuple, facts.join(lookup, "k", "left").select("k", "i", "v").collect())
     )
