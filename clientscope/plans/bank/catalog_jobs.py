@@ -36,9 +36,9 @@ BANK_MANIFEST = {
 }
 
 
-def register_bank_tables(spark: SparkSession, data_dir: str, database: str) -> list[str]:
-    """Register the five bank files in ``database`` as external tables."""
-    manifest = {t: Source(table_path(data_dir, src)) for t, src in BANK_MANIFEST.items()}
+def register_bank_tables(spark: SparkSession, data_dir: str, database: str, tables=tuple(BANK_MANIFEST)) -> list[str]:
+    """Register the bank files, or only the named ``tables``, in ``database`` as external tables."""
+    manifest = {t: Source(table_path(data_dir, BANK_MANIFEST[t])) for t in tables}
     return register_dataset(spark, database, manifest)
 
 

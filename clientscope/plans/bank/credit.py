@@ -196,8 +196,8 @@ def credit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     view and trains from that view.
     """
     database = fresh_database(spark, "bank")
-    register_bank_tables(spark, data_dir, database)
-    tables = BankTables(*(spark.table(f"{database}.{t}") for t in ("trans", "account", "loan", "district")))
+    names = register_bank_tables(spark, data_dir, database, ("trans", "account", "loan", "district"))
+    tables = BankTables(*map(spark.table, names))
     data = prepare_features(replace_view(spark, FEATURES_VIEW, account_features_frame(tables)))
     rows = []
     for name, model in fit_credit_models(data).items():
