@@ -18,15 +18,18 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-KEPT_WORDS = 100_000
+#: Encoded words that a Python worker keeps, and pieces that it hands on at once.
+KEPT_WORDS, PIECES_AT_ONCE = 100_000, 1 << 20
 #: What an uncovered character costs beyond the rarest piece of a unigram model.
 _UNKNOWN = 10.0
 
@@ -126,25 +129,26 @@ class PieceTransducer:
 
     def _merge_path(self) -> Callable[[str], list[str]]:
         """Finder of the one path of finite weight: no place is reached by two paths, so each is tried once."""
-        follows, ids = lru_cache(1 << 17)(self._follows), self.ids
-        reach = {}  # the longest piece that begins with two characters
+        follows, ids, longest = lru_cache(1 << 17)(self._follows), self.ids, self.longest
+        trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for p in ids:
-            reach[p[:2]] = max(len(p), reach.get(p[:2], 1))
+            trie.add_word(p)
+        reach = trie.longest_prefix  # no piece that begins a text is longer than this
 
         def find(word: str) -> list[str]:
             pieces, dead, i, n, last = [], set(), 0, len(word), None
-            end = reach.get(word[:2], 1)
+            end = reach(word[:longest])
             while i < n:
                 while end > i:
                     piece = word[i:end]
-                    if piece in ids and end not in dead and end <= n and (last is None or follows(last, piece)):
+                    if piece in ids and end not in dead and (last is None or follows(last, piece)):
                         break
                     end -= 1
                 if end == i and word[i] not in ids and i + 1 not in dead:
                     end = i + 1
                 if end > i:
                     pieces.append(word[i:end])
-                    i, end = end, end + reach.get(word[end : end + 2], 1)
+                    i, end = end, end + reach(word[end : end + longest])
                 else:
                     dead.add(i)
                     end, i = i - 1, i - len(pieces.pop())
@@ -153,11 +157,18 @@ class PieceTransducer:
 
         return find
 
-    def encoder(self) -> Callable[[str | None], np.ndarray]:
-        """The encoder of whole texts: no piece spans a space that follows a word, so words are encoded once and kept."""
+    def _parts(self) -> re.Pattern:
+        """Splits a normalised text only where no piece could span the cut."""
+        fine = re.compile(f"{SPACE}*(?:[^\\W_]+|(?:[^\\w{SPACE}\n]+|_+)+)|{SPACE}+|\n")
+        if all(map(fine.fullmatch, self.ids)):  # letters and signs never share a piece
+            return fine
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         line = "" if any("\n" in p for p in self.ids) else "\n"
-        words = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+" + "|\n" * bool(line))
+        return re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+" + "|\n" * bool(line))
+
+    def encoder(self) -> Callable[[str | None], np.ndarray]:
+        """The encoder of whole texts; equal parts of texts are encoded once and kept."""
+        words = self._parts()
         encode, known = self.composer(), {}
 
         def whole(text: str | None) -> np.ndarray:
@@ -183,18 +194,6 @@ def _shared_encoder(transducer: PieceTransducer) -> Callable[[str | None], np.nd
     return transducer.encoder()
 
 
-def encoded(transducer: PieceTransducer, text: Column) -> Column:
-    """Piece ids of a text; null and empty texts have none."""
-
-    @pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _shared_encoder(transducer)
-        for texts in batches:
-            yield pd.Series([encode(t) for t in texts], dtype=object)
-
-    return ids(text)
-
-
 def decoded(transducer: PieceTransducer, ids: Column) -> Column:
     """The text of piece ids; what the normaliser changed stays changed."""
 
@@ -212,9 +211,33 @@ def load(path: str | None = None) -> PieceTransducer:
 
 
 def tokenise(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """(doc_id, n_pieces, piece_ids, text) for every row; ``text`` is decoded from the ids."""
-    coded = docs.select("doc_id", encoded(transducer, F.col("text")).alias("piece_ids"))
-    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", decoded(transducer, F.col("piece_ids")).alias("text"))
+    """(doc_id, n_pieces, piece_ids, text) for every row; ``text`` is decoded from the ids.
+
+    Null and empty texts have no pieces and an empty text.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _shared_encoder(transducer)
+
+        def coded(doc_ids: list, lists: list[np.ndarray]) -> pa.RecordBatch:
+            sizes = np.array([len(x) for x in lists], np.int32)
+            ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.concatenate(lists))
+            texts = pa.array([transducer.decode(x) for x in lists], pa.string())
+            return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(sizes), ids, texts], ["doc_id", "n_pieces", "piece_ids", "text"])
+
+        for batch in batches:
+            doc_ids, lists, n = [], [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_ids.append(doc_id.as_py())
+                lists.append(encode(text.as_py()))
+                n += len(lists[-1])
+                if n >= PIECES_AT_ONCE:
+                    yield coded(doc_ids, lists)
+                    doc_ids, lists, n = [], [], 0
+            if lists:
+                yield coded(doc_ids, lists)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "doc_id long, n_pieces int, piece_ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
