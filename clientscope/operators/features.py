@@ -14,11 +14,12 @@ JVM-side index columns, so no Python runs per row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import col
@@ -217,6 +218,25 @@ class FittedFeatures:
         helpers = index_cols + inputs
         return assembled.drop(*helpers)
 
+    def save(self, path: str) -> None:
+        """Write the spec, scales and vocabularies below ``path``, for :func:`load_features`."""
+        known = list(self.vocabularies.items())
+        fitted = {"spec": asdict(self.spec), "scales": self.scales, "vocabularies": [(c, v.size, v.other_slot) for c, v in known]}
+        spark = SparkSession.active()
+        spark.createDataFrame([(json.dumps(fitted),)], "fitted string").coalesce(1).write.text(f"{path}/fitted")
+        for i, (_, vocabulary) in enumerate(known):
+            vocabulary.table.write.parquet(f"{path}/vocabulary-{i}")
+
+
+def load_features(spark: SparkSession, path: str) -> FittedFeatures:
+    """The encodings that :meth:`FittedFeatures.save` wrote, in this or another session."""
+    fitted = json.loads(spark.read.text(f"{path}/fitted").first().value)
+    vocabularies = {
+        column: Vocabulary(column, spark.read.parquet(f"{path}/vocabulary-{i}"), size, other_slot)
+        for i, (column, size, other_slot) in enumerate(fitted["vocabularies"])
+    }
+    return FittedFeatures(FeatureSpec(**fitted["spec"]), vocabularies, fitted["scales"])
+
 
 def _scale_factor(sd: float | None) -> float:
     # A constant or single-valued column carries no spread; it scales to 0.

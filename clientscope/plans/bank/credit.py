@@ -16,16 +16,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientscope.functions.expressions import BAD_LOAN_GRADES, split_side
+from clientscope.functions.expressions import BAD_LOAN_GRADES, NO_LOAN_GRADE, split_side
 from clientscope.operators.features import (
     FeatureSpec,
     FittedFeatures,
     explode_vector,
     fit_features,
     learn_vocabulary,
+    load_features,
 )
 from clientscope.operators.metrics import roc_auc
 from clientscope.operators.models import (
@@ -48,7 +50,7 @@ from clientscope.plans.bank.summary import (
 )
 from clientscope.plans.tables import read_table
 from clientscope.operators.ranking import ordered_index
-from clientscope.session import fresh_database, materialize
+from clientscope.session import fresh_database, materialize, run_folder
 from clientscope.sources.catalog import replace_view
 
 KEYS = ["account_id", "credit_grade"]
@@ -134,6 +136,20 @@ def logistic_scores(data: CreditData) -> DataFrame:
     return score_held_out(fit_credit_models(data, [MODELS[0]])[MODELS[0]], data, MODELS[0])
 
 
+def save_credit_model(data: CreditData, path: str) -> None:
+    """Fit the logistic regression and save it with its encodings below ``path``."""
+    fit_credit_models(data, [MODELS[0]])[MODELS[0]].save(f"{path}/model")
+    data.features.save(f"{path}/features")
+
+
+def score_with_saved(account_features: DataFrame, path: str) -> DataFrame:
+    """Score complete account features with the model saved below ``path``; nothing is fitted."""
+    features = load_features(account_features.sparkSession, f"{path}/features")
+    scored = LogisticRegressionModel.load(f"{path}/model").transform(features.transform(account_features))
+    p = positive_probability("probability")
+    return scored.select(*KEYS, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
+
+
 def forest_scores(data: CreditData) -> DataFrame:
     """Held-out scores (and leaf ids) of a random forest fitted on the training rows."""
     return score_held_out(fit_credit_models(data, [MODELS[1]])[MODELS[1]], data, MODELS[1])
@@ -215,6 +231,15 @@ def credit_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_scores(prepare_credit(spark, data_dir)).select(*_SCORE_COLUMNS)
 
 
+def saved_credit_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the credit model, reload it, and score every complete account row it wasn't fitted on."""
+    rows = materialize(with_split(complete_features(account_features_frame(BankTables.load(spark, data_dir)))), "account_rows")
+    path = run_folder(spark, "credit_model")
+    save_credit_model(prepare_features(rows.drop("side")), path)
+    fitted_on = (F.col("side") == "train") & (F.col("credit_grade") != NO_LOAN_GRADE)
+    return score_with_saved(rows.where(~fitted_on), path)
+
+
 def credit_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out borrowers scored by the random forest."""
     return forest_scores(prepare_credit(spark, data_dir)).select(*_SCORE_COLUMNS)

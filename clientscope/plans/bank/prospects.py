@@ -41,6 +41,8 @@ from clientscope.session import materialize
 PROSPECT_FEATURES = FeatureSpec(
     one_hot=["usage_frequency", "region"], numeric=NUMERIC_FEATURES, scale_numeric=True
 )
+# The same facts as they are, and the account id among them: ids and turnover outweigh the rest.
+UNSCALED_FEATURES = FeatureSpec(one_hot=["usage_frequency", "region"], numeric=["account_id", *NUMERIC_FEATURES])
 
 
 @dataclass
@@ -50,15 +52,15 @@ class Segmentation:
     held_out: DataFrame  # held-out rows with ``features`` and ``segment``
 
 
-def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> Segmentation:
-    """Split, encode and scale prospect accounts, fit k-means on training rows, assign the rest."""
+def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1, spec: FeatureSpec = PROSPECT_FEATURES) -> Segmentation:
+    """Split and encode prospect accounts, fit k-means on training rows, assign the rest."""
     rows = materialize(
         with_split(prospects(complete_features(account_features_frame(BankTables.load(spark, data_dir))))),
         "prospect_rows",
     )
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
-    features = fit_features(train, PROSPECT_FEATURES)
+    features = fit_features(train, spec)
     parts = fit_partitions(train.count(), KMEANS_ROWS_PER_PARTITION)
     with persisted(stable_layout(features.transform(train), ["account_id"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
@@ -77,6 +79,17 @@ def prospect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.select("account_id", "segment")
 
 
+def prospect_segments_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment of each held-out prospect account over unscaled features, the account id included.
+
+    Kept for comparison with segments computed that way.  Their mean silhouette is published
+    as the view ``prospect_segments_parity_silhouette``.
+    """
+    held_out = segment_prospects(spark, data_dir, spec=UNSCALED_FEATURES).held_out
+    silhouette_view(held_out, "prospect_segments_parity_silhouette")
+    return held_out.select("account_id", "segment")
+
+
 def prospect_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted centres, one row per segment and feature slot."""
     seg = segment_prospects(spark, data_dir)

@@ -70,7 +70,12 @@ class BankTables:
 
 
 def current_transactions(trans: DataFrame) -> DataFrame:
-    """The latest-loaded version of every transaction, all columns kept."""
+    """The latest-loaded version of every transaction, all columns kept.
+
+    Without a ``loaded_at`` column the rows are taken as current.
+    """
+    if "loaded_at" not in trans.columns:
+        return trans
     return latest_versions(trans, "trans_id", "loaded_at")
 
 
@@ -80,7 +85,8 @@ def account_activity(trans: DataFrame) -> DataFrame:
     Amounts that are not '.'-separated numbers ('?', empty, NULL, decimal
     comma) are left out of the sum; the turnover is NULL if none parse.
     """
-    current = current_transactions(trans.select("trans_id", "account_id", "amount", "loaded_at"))
+    version = [c for c in trans.columns if c == "loaded_at"]
+    current = current_transactions(trans.select("trans_id", "account_id", "amount", *version))
     return current.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum(parse_money("amount")).alias("turnover"),
