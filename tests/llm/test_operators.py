@@ -100,6 +100,18 @@ def test_shared_passages(docs, empty):
     assert passages.near_passages(empty).count() == 0
 
 
+def test_short_passages_with_a_changed_word():
+    for n in range(50, 101):
+        for at in (0, 2, n // 2, n - 1):
+            words = prose(n, n).split()
+            changed = [*words[:at], "other", *words[at + 1 :]]
+            a, b = (passages.shingle_hashes(f"{prose(i, 30)} {' '.join(w)} {prose(i + 2, 30)}") for i, w in ((8001, words), (8002, changed)))
+            [(first, size, source, similarity)] = passages._similar_runs(a, b, 0)
+            assert size >= max(50, n - 3) and abs(first - source) <= 1 and 25 <= first <= 33 and similarity >= 0.8
+    inserted = words[:40] + prose(8005, 10).split() + words[40:80]
+    assert passages._similar_runs(passages.shingle_hashes(" ".join(inserted)), passages.shingle_hashes(" ".join(words[:80])), 0)
+
+
 def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
