@@ -112,6 +112,13 @@ def test_short_passages_with_a_changed_word():
     assert passages._similar_runs(passages.shingle_hashes(" ".join(inserted)), passages.shingle_hashes(" ".join(words[:80])), 0)
 
 
+def test_all_passages_around_replaced_paragraphs():
+    same = [prose(i, 70) for i in range(8010, 8014)]
+    a, b = (passages.shingle_hashes(" ".join(f"{part} {prose(seed + i, 60)}" for i, part in enumerate(same))) for seed in (8020, 8030))
+    found = passages._similar_runs(a, b, 0)
+    assert [(round(first / 130), round(n / 70)) for first, n, _, _ in found] == [(i, 1) for i in range(4)]
+
+
 def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
