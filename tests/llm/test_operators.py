@@ -119,6 +119,17 @@ def test_all_passages_around_replaced_paragraphs():
     assert [(round(first / 130), round(n / 70)) for first, n, _, _ in found] == [(i, 1) for i in range(4)]
 
 
+def test_passages_whose_lines_are_frequent(spark):
+    texts = []
+    for i in range(0, 4000, 100):
+        # Smaller documents hold each half of the passage that the last two share.
+        words = prose(9000 + i, 60).split()
+        parts = [words[:30], words[30:], words, words]
+        texts += [(i + k, f"{prose(20_000 + i + k, 40)} {' '.join(part)} {prose(30_000 + i + k, 40)}") for k, part in enumerate(parts)]
+    found = {(r.doc_id, r.source_id) for r in passages.near_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {(i + 3, i + 2) for i in range(0, 4000, 100)}
+
+
 def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
