@@ -43,30 +43,48 @@ _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins
 
 
 def page_tokens(page: str | None) -> list[tuple[str, str]]:
-    """(tag, text) in page order, without parts that are no article: ("", text) for text, ("/p", "") for tags."""
-    tokens, opened, skipped = [], [], 0  # skipped: depth at which a left-out element began
+    """(tag, text) in page order, without parts that are no article: ("", text) for text, ("/p", "") for tags.
+
+    An element that looks like such a part stays if it holds the longest article or main
+    element, or most of the words outside links and no such element holds a tenth of them.
+    """
+    tokens, opened, spans = [], [], []
+    words, links = [0], 0  # words outside links before each token
     for m in _TOKEN.finditer(page or ""):
         if m["text"]:
-            if not skipped:
-                tokens.append(("", m["text"]))
+            tokens.append(("", m["text"]))
+            words.append(words[-1] + (0 if links else len(m["text"].split())))
         elif m["tag"]:
             tag = m["tag"].lower()
             if m["end"]:
-                if tag in opened:
-                    while opened.pop() != tag:
-                        pass
-                inside, skipped = skipped, skipped if len(opened) >= skipped else 0
-                if not inside:
-                    tokens.append(("/" + tag, ""))
-                continue
-            if tag not in _VOID:
-                opened.append(tag)
+                if any(tag == o[0] for o in opened):
+                    while True:
+                        name, start, kind = opened.pop()
+                        links -= name == "a"
+                        if kind:
+                            spans.append((start, len(tokens) + (name == tag), kind))
+                        if name == tag:
+                            break
+                tag = "/" + tag
+            elif tag not in _VOID:
                 names = {w for n in _NAMES.findall(m["rest"]) for w in re.split(r"[^a-z]+", "".join(n).lower())} if m["rest"] else set()
-                if not skipped and (tag in _ASIDE or names & _ASIDE_NAMES and tag not in ("html", "body", "main", "article")):
-                    skipped = len(opened)
-            if not skipped:
-                tokens.append((tag, ""))
-    return tokens
+                aside = tag in _ASIDE or names & _ASIDE_NAMES and tag not in ("html", "body", "main", "article")
+                opened.append((tag, len(tokens), "aside" if aside else "article" if tag in ("main", "article") else ""))
+                links += tag == "a"
+            tokens.append((tag, ""))
+            words.append(words[-1])
+    spans += [(start, len(tokens), kind) for _, start, kind in opened if kind]
+    size = lambda span: words[span[1]] - words[span[0]]
+    longest = max((s for s in spans if s[2] == "article"), key=size, default=None)
+    kept, at = [], 0
+    for span in sorted(s for s in spans if s[2] == "aside"):
+        start, end, _ = span
+        holds = longest and start < longest[0] and longest[1] <= end
+        most = 2 * size(span) > words[-1] and (not longest or 10 * size(longest) < size(span))
+        if start >= at and not holds and not most:
+            kept += tokens[at:start]
+            at = end
+    return kept + tokens[at:]
 
 
 def content(page: str | None, weights: dict[str, float]) -> str:

@@ -181,6 +181,14 @@ def test_page_texts(spark):
     assert got == {1: "Cats & dogs\n\nFirst bold line.\n\nSecond line", 2: "", 3: "", 4: ("word " * 50_000).strip()}
 
 
+def test_article_within_named_wrappers():
+    text = prose(1, 50)
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div class=no-sidebar><article>", "</article></div>"), ("<form>", "</form>")):
+        page = f"<body>{start}<nav><a>Menu</a></nav><p>{text}</p><div class=comments>Nice</div>{end}<footer>End</footer></body>"
+        assert articles.content(page, {}) == text
+    assert articles.content(f"<article><p>{text}</p></article><div id=comments><p>{prose(2, 90)}</p></div>", {}) == text
+
+
 def test_archives(spark):
     big = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a", big), (2, None, big), (3, "http://b", "small"), (4, "http://c", "small"), (5, "http://d", None)], "page_id long, url string, html string")
