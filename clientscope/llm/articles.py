@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 #: Pages that the weights are learned from at most, about; taken by the hash of their id.
 FIT_PAGES = 2_000
 #: A word weighs 1 and a tag between these; only tags that bound whole sections may weigh
-#: less than ``LEAST``, down to ``LEAST_SECTION``, since lists and links occur in articles too.
+#: less than ``LEAST``, down to ``LEAST_SECTION``.  Tags that articles use weigh ``MOST``.
 LEAST_SECTION, LEAST, MOST = -12.0, -1.0, -0.01
 SECTIONS = {"article", "/article", "main", "/main", "body", "/body"}
 
@@ -41,6 +41,12 @@ _ASIDE_NAMES = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
+_IN_ARTICLES = _INLINE | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption colgroup col thead tbody tfoot tr th td blockquote pre figure figcaption img hr".split())
+
+
+def _least(tag: str) -> float:
+    return LEAST_SECTION if tag in SECTIONS else MOST if tag.lstrip("/") in _IN_ARTICLES else LEAST
+
 
 def page_tokens(page: str | None) -> list[tuple[str, str]]:
     """(tag, text) in page order, without parts that are no article: ("", text) for text, ("/p", "") for tags.
@@ -92,7 +98,7 @@ def content(page: str | None, weights: dict[str, float]) -> str:
     tokens = page_tokens(page)
     best, total, start, run = 0.0, 0.0, 0, (0, 0)
     for i, (tag, text) in enumerate(tokens):
-        total += weights.get(tag, LEAST) if tag else len(text.split())
+        total += weights.get(tag, max(LEAST, _least(tag))) if tag else len(text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -112,7 +118,7 @@ def learn_weights(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, flo
     """A weight for each tag, from pages with one ``article`` element.
 
     The weight is the log odds of the tag inside an article against outside it, held below
-    zero.  Tags that these pages lack weigh ``LEAST``.
+    zero.  Parts that are left out before don't count.
     """
     share = min(1.0, fit_pages / max(1, pages.count()))
     chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("html")
@@ -121,7 +127,7 @@ def learn_weights(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, flo
         for batch in batches:
             rows = []
             for page in batch["html"]:
-                tags = [m["end"] + m["tag"].lower() for m in _TOKEN.finditer(page or "") if m["tag"]]
+                tags = [tag for tag, _ in page_tokens(page) if tag]
                 if tags.count("article") == 1 == tags.count("/article"):
                     a, b = tags.index("article"), tags.index("/article")
                     rows += [(t, int(a < i < b), 1) for i, t in enumerate(tags)]
@@ -130,8 +136,7 @@ def learn_weights(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, flo
     counts = chosen.mapInPandas(count, "tag string, inside long, n long").groupBy("tag").agg(
         F.sum(F.col("n") * F.col("inside")).alias("inside"), F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "tag").limit(500).collect()  # HTML has about 110 elements
-    least = lambda tag: LEAST_SECTION if tag in SECTIONS else LEAST
-    return {r.tag: min(MOST, max(least(r.tag), math.log((r.inside + 1) / (r.n - r.inside + 1)))) for r in common}
+    return {r.tag: min(MOST, max(_least(r.tag), math.log((r.inside + 1) / (r.n - r.inside + 1)))) for r in common}
 
 
 def extract(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

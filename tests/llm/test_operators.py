@@ -189,6 +189,14 @@ def test_article_within_named_wrappers():
     assert articles.content(f"<article><p>{text}</p></article><div id=comments><p>{prose(2, 90)}</p></div>", {}) == text
 
 
+def test_lists_and_tables_stay_whole(spark):
+    menu = "<nav><ul>" + "<li><a>Menu</a></li>" * 9 + "</ul><table><tr><td>x</td></tr></table></nav>"
+    before, after, cells = prose(1, 60), prose(2, 60), "<tr><td>one</td><td>two</td></tr>" * 300
+    page = f"<body>{menu}<article><p>{before}</p><table>{cells}</table><p>{after}</p><ul><li>red</li><li>blue</li></ul></article></body>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert articles.content(page, articles.learn_weights(pages)).split() == [*before.split(), *["one", "two"] * 300, *after.split(), "red", "blue"]
+
+
 def test_archives(spark):
     big = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "http://a", big), (2, None, big), (3, "http://b", "small"), (4, "http://c", "small"), (5, "http://d", None)], "page_id long, url string, html string")
