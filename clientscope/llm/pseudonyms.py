@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: What may be personal data; each match is validated before it is replaced.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\(?\d{1,3}\)?(?:[ .-]?\d\d){4})(?!\d)"
+#: Numbers without a country: North American ones, and those that begin with a zero.
+AMERICAN = r"(?:1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}"
+NATIONAL = rf"(?<![\w.+/-])(?:{AMERICAN}|0\d(?:[ .-]\d\d){{4}}|(?:\(0\d{{1,4}}\) ?|0\d{{1,4}}[ /-])\d{{3,4}}[ -]?\d{{3,4}})(?!\w|[.-]\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![ -]?\d|\w)"
-FOUND = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"/": "dd/MM/yyyy", r"^\d\d\.": "dd.MM.yyyy"}
+#: Digits in one piece, or in groups of which none begins a phone number.
+CARD = rf"(?<![\w.-])(?:\d{{13,19}}(?!\w)|(?!(?:\d{{1,9}}[ -])+{AMERICAN}(?!\d))\d(?:[ -]?\d){{12,18}}(?![ -]?\d|\w))"
+FOUND = "|".join((EMAIL, PHONE, NATIONAL, ADDRESS, DATE, CARD))
+#: Formats by what marks them; the first that gives a valid date counts.
+DATE_FORMATS = {r"^\d{4}-": ["yyyy-MM-dd"], r"/": ["dd/MM/yyyy", "MM/dd/yyyy"], r"^\d\d\.": ["dd.MM.yyyy"]}
 #: Dates are permuted among the 270 x 270 days from this one, which end in 2099.
 FIRST_DAY, DAYS = "1900-01-01", 270
 
@@ -84,13 +89,13 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """A number of the same country; area and exchange codes of +1 numbers stay between 200 and 999."""
+    """A number of the same country, the same for all ways to write it; area and exchange codes of +1 numbers stay between 200 and 999."""
     digits = _digits(value)
     part = lambda start, size: F.substr(digits, F.length(digits) - start + 1, F.lit(size)).cast("long")
     area, exchange, line = part(10, 3), part(7, 3), part(4, 4)
-    american = value.rlike(r"^\+1\D") & (F.length(digits) == 11) & (area >= 200) & (exchange >= 200)
+    american = F.concat(F.left(value, F.lit(1)), digits).rlike(r"^(?:\+1|[^+]1?)[2-9]\d\d[2-9]\d{6}$")
     pair = _feistel((area - 200) * 100 + F.floor(line / 100), (exchange - 200) * 100 + line % 100, (80_000, 80_000), key, "phone+1")
-    joined = lambda p: F.concat(F.lit("1"), (200 + F.floor(p["l"] / 100)).cast("string"), (200 + F.floor(p["r"] / 100)).cast("string"),
+    joined = lambda p: F.concat(F.left(digits, F.length(digits) - 10), (200 + F.floor(p["l"] / 100)).cast("string"), (200 + F.floor(p["r"] / 100)).cast("string"),
                                 _padded(p["l"] % 100, F.lit(2)), _padded(p["r"] % 100, F.lit(2)))
     other = _feistel(part(6, 3), part(3, 3), (1000, 1000), key, "phone")
     ending = lambda p: F.concat(F.substr(digits, F.lit(1), F.length(digits) - 6), _padded(p["l"], F.lit(3)), _padded(p["r"], F.lit(3)))
@@ -112,7 +117,7 @@ def _date(value: Column, key: str) -> Column:
         moved = F.transform(F.array(pair), lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * DAYS + p["r"]).cast("int")), form))
         return F.when(day.between(0, DAYS * DAYS - 1), moved[0])
 
-    return reduce(lambda rest, x: F.when(value.rlike(x[0]), of(x[1])).otherwise(rest), DATE_FORMATS.items(), F.lit(None).cast("string"))
+    return reduce(lambda rest, x: F.when(value.rlike(x[0]), F.coalesce(*map(of, x[1]))).otherwise(rest), DATE_FORMATS.items(), F.lit(None).cast("string"))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -139,7 +144,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``FOUND``; null if it isn't a valid value of its format."""
     whole = lambda pattern: f"^(?:{pattern})$"
     return (
-        F.when(F.contains(value, F.lit("@")), _email(value, key)).when(F.startswith(value, F.lit("+")), _phone(value, key))
+        F.when(F.contains(value, F.lit("@")), _email(value, key))
+        .when(F.startswith(value, F.lit("+")) | value.rlike(whole(NATIONAL)), _phone(value, key))
         .when(value.rlike(whole(ADDRESS)), _address(value, key)).when(value.rlike(whole(DATE)), _date(value, key)).otherwise(_card(value, key))
     )
 

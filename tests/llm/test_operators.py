@@ -156,6 +156,20 @@ def test_pseudonyms(spark, docs):
     assert pseudonyms.pseudonymise(docs, "secret").where("n_replaced > 0").count() == 0
 
 
+def test_pseudonyms_of_national_formats(spark):
+    # Made-up numbers and dates.
+    phones = ["+1 (743) 555-3824", "+17435553824", "(743) 555-3824", "743-555-3824", "1-743-555-3824", "743.555.3824"]
+    others = ["12/31/1990", "31/12/1990", "01 23 45 67 89", "+33 1 23 45 67 89", "030 1234567", "100 743-555-3824", "4111111111111111 743-555-3824"]
+    df = spark.createDataFrame(list(enumerate(f"at {v}, ok" for v in phones + others)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymise(df, "secret").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * 12 + [2]
+    new = [r.text[3:-4] for r in rows]
+    shape = lambda v: re.sub(r"\d", "9", v)
+    assert [shape(v) for v in new] == [shape(v) for v in phones + others] and not set(new) & set(phones + others)
+    assert len({re.sub(r"\D", "", v)[-10:] for v in [*new[:6], *new[-2:]]}) == 1
+    assert new[8].replace(" ", "")[-6:] == new[9].replace(" ", "")[-6:]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     df = spark.range(2000).select(F.col("id").alias("doc_id"), F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     assert pseudonyms.pseudonymise(df, "k").select("text").distinct().count() == 2000
