@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from clientscope.session import materialize
 
 GRAM, LONGEST_RUN, CHUNK = 32, 64, 1 << 20
-_BYTE_RANKS = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
+#: Two independent tables: windows count as equal only if their ranks by both are.
+_BYTE_RANKS, _CHECK_RANKS = np.random.default_rng(1).integers(0, 1 << 64, (2, 256), dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -35,9 +36,9 @@ def _paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def _ranks(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranks(data: np.ndarray, width: int, byte_ranks: np.ndarray = _BYTE_RANKS) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of the 32 bytes and of the ``width`` bytes at every place that has them."""
-    rank, size, gram = _BYTE_RANKS[data], 1, None
+    rank, size, gram = byte_ranks[data], 1, None
     while 2 * size <= width:
         rank = _paired(rank[:-size], rank[size:])
         size *= 2
@@ -117,7 +118,7 @@ def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 def _repeated_windows(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     """(doc_id, first, n = 1): windows of the given runs that also start earlier."""
 
-    def rank(batches):
+    def ranks(batches):
         for batch in batches:
             found = []
             for doc_id, text, first, n in zip(*(batch[c] for c in ("doc_id", "text", "first", "n"))):
@@ -128,13 +129,19 @@ def _repeated_windows(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame
                 for at, piece in _pieces(data, width):
                     here = wanted[(wanted >= at) & (wanted < at + CHUNK)]
                     if len(here):
-                        found.append({"rank": _ranks(piece, width)[1][here - at].view(np.int64), "doc_id": doc_id, "first": here})
+                        rank, check = (_ranks(piece, width, table)[1][here - at].view(np.int64) for table in (_BYTE_RANKS, _CHECK_RANKS))
+                        found.append({"rank": rank, "check": check, "doc_id": doc_id, "first": here})
             if found:
                 yield _frame(found)
 
-    ranked = _with_runs(docs, runs, "inner").mapInPandas(rank, "rank long, doc_id long, first int").repartition("rank")
-    firsts = ranked.groupBy("rank").agg(F.min(F.struct("doc_id", "first")).alias("source"), F.count("*").alias("times")).where("times > 1")
-    again = ranked.join(firsts.hint("merge"), "rank").where(F.struct("doc_id", "first") != F.col("source"))
+    return _later_windows(_with_runs(docs, runs, "inner").mapInPandas(ranks, "rank long, check long, doc_id long, first int"))
+
+
+def _later_windows(ranked: DataFrame) -> DataFrame:
+    """(doc_id, first, n = 1): all windows but the first of those with equal ranks."""
+    ranked = ranked.repartition("rank", "check")
+    firsts = ranked.groupBy("rank", "check").agg(F.min(F.struct("doc_id", "first")).alias("source"), F.count("*").alias("times")).where("times > 1")
+    again = ranked.join(firsts.hint("merge"), ["rank", "check"]).where(F.struct("doc_id", "first") != F.col("source"))
     return again.select("doc_id", "first", F.lit(1).alias("n"))
 
 

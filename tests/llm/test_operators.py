@@ -85,6 +85,12 @@ def test_repeated_substrings(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_windows_of_one_equal_rank_are_no_repeats(spark):
+    rows = [(5, 1, 0, 0), (5, 2, 1, 0), (5, 2, 2, 7)]
+    found = repeats._later_windows(spark.createDataFrame(rows, "rank long, check long, doc_id long, first int"))
+    assert [tuple(r) for r in found.collect()] == [(2, 7, 1)]
+
+
 def test_compact_windows():
     values = np.random.default_rng(5).permutation(60).astype(np.uint64)
     windows = passages.compact_windows(values, 12)
