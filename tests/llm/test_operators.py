@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clientscope.llm import articles, contamination, neighbours, passages, pieces, pseudonyms, repeats, simhash, toxicity, warc
 from clientscope.llm.components import components
 from clientscope.session import run_folder
@@ -91,6 +92,12 @@ def test_windows_of_one_equal_rank_are_no_repeats(spark):
     assert [tuple(r) for r in found.collect()] == [(2, 7, 1)]
 
 
+def test_near_copies_without_an_id_stay(spark):
+    rows = [(1, prose(1, 80)), (2, prose(1, 80)), (None, prose(2, 80)), (3, prose(3, 80))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+
+
 def test_compact_windows():
     values = np.random.default_rng(5).permutation(60).astype(np.uint64)
     windows = passages.compact_windows(values, 12)
