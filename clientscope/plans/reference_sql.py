@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_PACKAGES = ("clientscope.plans.bank", "clientscope.plans.telecom", "clientscope.plans.retail")
+_PACKAGES = ("clientscope.plans.bank", "clientscope.plans.telecom", "clientscope.plans.retail", "clientscope.plans.web")
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
 
 

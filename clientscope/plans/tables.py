@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Table ``name`` as a stream of its files, for instance with ``maxFilesPerTrigger``."""
+    # A stream takes a plain path for a folder; a pattern also finds a table that is one file.
+    pattern = f"{table_path(data_dir, name)[:-1]}[t]"
+    return spark.readStream.schema(read_table(spark, data_dir, name).schema).options(**options).parquet(pattern)
+
+
 def land_delimited(spark: SparkSession, data_dir: str, name: str, sep: str = ",") -> str:
     """Write table ``name`` as a delimited extract with a header; return its path.
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 # Input tables the reference SQL reads, registered as DuckDB views.
 TABLES = (
     "districts", "bank_accounts", "loans", "bank_trans", "payment_orders",
-    "subscribers", "line_usage", "receipt_lines", "client", "disp", "card",
+    "subscribers", "line_usage", "receipt_lines", "client", "disp", "card", "events",
 )
 
 

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import pytest
 
-from clientscope.plans.bank import catalog_jobs, clients, credit, profiles, prospects, summary
+from clientscope.plans.bank import catalog_jobs, clients, credit, dormancy, history, profiles, prospects, summary
 from clientscope.plans.reference_sql import available, reference_sql
-from clientscope.plans.retail import customers
+from clientscope.plans.retail import customers, reports
 from clientscope.plans.retail import jobs as retail
 from clientscope.plans.telecom import jobs as telecom
+from clientscope.plans.web import jobs as web
 from conftest import assert_same_rows, data_dir
 
-MODULES = (summary, catalog_jobs, profiles, credit, prospects, telecom, retail, clients, customers)
+MODULES = (summary, catalog_jobs, profiles, credit, prospects, telecom, retail, clients, customers, history, dormancy, reports, web)
 
 
 def job(name):
