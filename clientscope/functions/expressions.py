@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, StructType
 
 # Loan status codes and the credit grade each one means.
 CREDIT_GRADES = {
@@ -87,6 +87,23 @@ def parse_money(column: Column | str) -> Column:
     return parse_number(column, MONEY)
 
 
+def typed_by_position(df: DataFrame, target: StructType, strict: bool = False) -> DataFrame:
+    """The rows of ``df`` under the names and types of ``target``, column by column in order.
+
+    Text becomes a number by :func:`parse_number`, so all readers agree on what a number is.
+    ``strict=True`` raises on a value that doesn't fit instead of making it NULL.
+    """
+    if len(target.fields) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns given for the {len(target.fields)} declared")
+
+    def typed(source, field) -> Column:
+        if isinstance(source.dataType, StringType) and isinstance(field.dataType, NumericType):
+            return parse_number(source.name, field.dataType, strict)
+        return col(source.name).cast(field.dataType) if strict else col(source.name).try_cast(field.dataType)
+
+    return df.select(*(typed(s, t).alias(t.name) for s, t in zip(df.schema.fields, target.fields)))
+
+
 def cast_columns(
     df: DataFrame, types: Mapping[str, DataType | str], strict: bool = False
 ) -> DataFrame:

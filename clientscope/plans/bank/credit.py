@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientscope.functions.expressions import BAD_LOAN_GRADES, NO_LOAN_GRADE, split_side
+from clientscope.functions.expressions import BAD_LOAN_GRADES, NO_LOAN_GRADE, parse_number, split_side
 from clientscope.operators.features import (
     FeatureSpec,
     FittedFeatures,
@@ -313,7 +313,7 @@ def unemployment_default_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_table(spark, data_dir, "loans").where(F.col("status").isin("A", "B", "C", "D"))
     accounts = read_table(spark, data_dir, "bank_accounts").select("account_id", "district_id")
     districts = read_table(spark, data_dir, "districts").select(
-        F.col("A1").alias("district_id"), F.col("A13").try_cast("double").alias("score")
+        F.col("A1").alias("district_id"), parse_number("A13", "double").alias("score")
     )
     items = (
         loans.join(accounts, "account_id", "inner")

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from clientscope.functions.expressions import NUMBER, col, typed_by_position
 from clientscope.operators.profile import group_counts, histogram, value_counts
 from clientscope.operators.ranking import top_k
 from clientscope.plans.tables import land_delimited, read_table, table_path
@@ -142,10 +143,11 @@ def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_from_file(
     spark: SparkSession, usage_file: str, database: str, multi_line: bool = False
 ) -> DataFrame:
-    """The line-usage file as a table bound by position to the declared schema."""
+    """The line-usage file, registered as a table of texts and bound by position to the declared schema."""
     name = f"{database}.line_usage_file"
-    register_table(spark, name, Source.delimited(usage_file, schema=USAGE_SCHEMA, multi_line=multi_line))
-    return spark.table(name)
+    texts = StructType([StructField(f.name, StringType()) for f in USAGE_SCHEMA])
+    register_table(spark, name, Source.delimited(usage_file, schema=texts, multi_line=multi_line))
+    return typed_by_position(spark.table(name), USAGE_SCHEMA)
 
 
 def usage_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +168,17 @@ def inferred_type_name(data_type) -> str:
 
 
 def inferred_schema(spark: SparkSession, path: str) -> DataFrame:
-    """Columns of a delimited file with the types inference gives them."""
-    inferred = read_delimited(spark, path, infer_schema=True, multi_line=True)
-    rows = [
-        (i, f.name, inferred_type_name(f.dataType)) for i, f in enumerate(inferred.schema.fields, start=1)
-    ]
+    """Columns of a delimited file with the types inference gives them.
+
+    Inference also takes texts like ``1d`` and ``NaN`` for doubles, so the fields of such
+    columns are checked again; one that isn't a number keeps its column a string.
+    """
+    types = {f.name: inferred_type_name(f.dataType) for f in read_delimited(spark, path, infer_schema=True, multi_line=True).schema}
+    if doubles := [name for name, kind in types.items() if kind == "double"]:
+        fields = read_delimited(spark, path, multi_line=True)
+        numbers = fields.agg(*(F.coalesce(F.bool_and((col(c) == "") | col(c).rlike(NUMBER)), F.lit(True)).alias(c) for c in doubles)).first()
+        types |= {name: "string" for name in doubles if not numbers[name]}
+    rows = [(i, name, kind) for i, (name, kind) in enumerate(types.items(), start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clientscope.functions.expressions import typed_by_position
 from clientscope.sources.files import delimited_options
 
 
@@ -102,10 +103,6 @@ def create_typed_table(
     return spark.catalog.createTable(name, source="parquet", schema=schema)
 
 
-def _convert(column: Column, target, strict: bool) -> Column:
-    return column.cast(target) if strict else column.try_cast(target)
-
-
 def append_by_position(
     df: DataFrame, table: str, strict: bool = False
 ) -> None:
@@ -115,19 +112,8 @@ def append_by_position(
     is not a number becomes NULL, or raises with ``strict=True``.  The table
     keeps its earlier rows, so appending the same rows twice doubles them.
     """
-    spark = df.sparkSession
-    target = spark.table(quote_name(table)).schema
-    if len(target.fields) != len(df.columns):
-        raise ValueError(
-            f"{table} has {len(target.fields)} columns, the rows have {len(df.columns)}"
-        )
-    converted = df.select(
-        *[
-            _convert(F.col(f"`{src}`"), tgt.dataType, strict).alias(tgt.name)
-            for src, tgt in zip(df.columns, target.fields)
-        ]
-    )
-    converted.write.insertInto(quote_name(table))
+    target = df.sparkSession.table(quote_name(table)).schema
+    typed_by_position(df, target, strict).write.insertInto(quote_name(table))
 
 
 def replace_view(spark: SparkSession, name: str, definition: DataFrame | str) -> DataFrame:

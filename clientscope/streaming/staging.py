@@ -15,9 +15,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clientscope.functions.expressions import col, typed_by_position
 from clientscope.sources.files import delimited_options
 
 
@@ -39,20 +39,13 @@ def stage_arrivals(
     and names.  The query processes every file not yet staged and stops;
     files staged by an earlier run with the same checkpoint are skipped.
     """
-    if len(select) != len(target.fields):
-        raise ValueError(f"{len(select)} columns selected for {len(target.fields)} target columns")
     raw_schema = StructType([StructField(c, StringType()) for c in columns])
     arrivals = (
         spark.readStream.schema(raw_schema)
         .options(**delimited_options(sep, header=True, multi_line=multi_line))
         .csv(landing_dir)
     )
-    typed = arrivals.select(
-        *[
-            F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
-            for src, field in zip(select, target.fields)
-        ]
-    )
+    typed = typed_by_position(arrivals.select(*map(col, select)), target)
     (
         typed.writeStream.format("parquet")
         .option("path", staged_dir)

@@ -96,6 +96,26 @@ def test_prospect_segments_assign_held_out_accounts(spark):
     assert n == len(rows) and k >= 2 and -1.0 <= score <= 1.0
 
 
+def test_sales_segments_assign_nearest_centres(spark):
+    folder = data_dir("sf0.001")
+    seg = retail.segment_lines(retail._split_lines(spark, folder), retail.SEGMENT_FEATURES)
+    rows = seg.held_out.collect()
+    x, segment = np.array([r.features.toArray() for r in rows]), np.array([r.segment for r in rows])
+    centres = np.array(seg.model.clusterCenters())
+    squares = ((x[:, None] - centres) ** 2).sum(-1)
+    assert (squares[np.arange(len(x)), segment] <= squares.min(1) + 1e-9).all()
+    assert retail.sales_segments(spark, folder).groupBy("segment").count().count() == len(set(segment))
+    # The mean silhouette, from all pairs of lines.
+    apart = (x**2).sum(1)[:, None] + (x**2).sum(1) - 2 * x @ x.T
+    own = segment[:, None] == np.arange(len(centres))
+    sizes = own.sum(0)
+    to = apart @ own / np.maximum(sizes, 1)
+    within = to[np.arange(len(x)), segment] * sizes[segment] / np.maximum(sizes[segment] - 1, 1)
+    others = np.where(own | (sizes == 0), np.inf, to).min(1)
+    score = np.where(sizes[segment] > 1, (others - within) / np.maximum(others, within), 0)
+    assert retail.sales_silhouette(spark, folder).first()[2] == pytest.approx(score.mean(), abs=1e-6)
+
+
 def test_sales_segments_shape(spark):
     folder = data_dir("sf0.001")
     lines = retail.sales_segments(spark, folder)
