@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import parse_money
@@ -36,3 +36,20 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sold = read_table(spark, data_dir, "receipt_lines").select("cliente", sale_date(F.col("fecha")).alias("sold"))
     return distinct_in_periods(materialize(daily_sketches(sold, "sold", "cliente"), "daily_customers"), ACTIVE_DAYS, "customers")
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers bought in every later month, and for how much.
+
+    Lines are summed by customer and month first, which leaves even the walk-in customer one
+    row a month.
+    """
+    lines = read_table(spark, data_dir, "receipt_lines").select("cliente", "pago", F.trunc(sale_date(F.col("fecha")), "month").alias("month"))
+    active = lines.where(F.col("month").isNotNull()).groupBy("cliente", "month").agg(F.sum(parse_money("pago")).alias("paid"))
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cliente")))
+    counts = joined.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("n_active"), F.sum("paid").alias("paid"))
+    number = lambda c: 12 * F.year(c) + F.month(c)
+    everyone = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("n_customers", everyone).select(
+        "cohort_month", (number("month") - number("cohort_month")).alias("months_since"), "n_customers", "n_active",
+        (F.col("n_active") / F.col("n_customers")).alias("retention"), F.coalesce(F.col("paid").cast("double"), F.lit(0.0)).alias("total_paid"))
