@@ -8,7 +8,8 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
-from functools import reduce
+import secrets
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,25 +151,34 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced, and ``n_replaced`` added.
+def pseudonymise(docs: DataFrame, key: str, count: str | None = "n_replaced") -> DataFrame:
+    """``docs`` with the personal data in ``text`` replaced, and their number added as ``count``.
 
     Null and empty texts stay as they are.  All other columns pass through; an input column
-    of the name ``n_replaced`` is replaced.
+    of the name ``count`` is replaced.  Without such a name no column is added.
     """
-    columns = [c for c in docs.columns if c != "n_replaced"]
+    columns = [c for c in docs.columns if c != count]
     found = docs.select(F.struct(*columns).alias("row"), F.regexp_extract_all("text", F.lit(FOUND), F.lit(0)).alias("found"))
     new = found.select("row", "found", F.transform("found", lambda v: pseudonym(v, key)).alias("new"))
     pieces = F.split("row.text", FOUND, -1)
     joined = F.array_join(F.zip_with(pieces, F.zip_with("found", "new", lambda old, v: F.coalesce(v, old)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     text = F.when(F.exists("new", F.isnotnull), joined).otherwise(F.col("row.text"))
-    count = F.coalesce(F.size(F.filter("new", F.isnotnull)), F.lit(0))
-    return new.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in columns), F.greatest(count, F.lit(0)).alias("n_replaced"))
+    replaced = F.greatest(F.coalesce(F.size(F.filter("new", F.isnotnull)), F.lit(0)), F.lit(0))
+    return new.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in columns), *([replaced.alias(count)] if count else []))
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on, from ``spark.clientscope.pseudonymKey``; set one of your own."""
-    return spark.conf.get("spark.clientscope.pseudonymKey", "clientscope")
+    """The secret that pseudonyms depend on, from ``spark.clientscope.pseudonymKey``.
+
+    Without that setting each application draws its own, and equal values have equal
+    pseudonyms only within what it writes.
+    """
+    return spark.conf.get("spark.clientscope.pseudonymKey", None) or _drawn_key(spark.conf.get("spark.app.id", ""))
+
+
+@cache
+def _drawn_key(application: str) -> str:
+    return secrets.token_hex(16)
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

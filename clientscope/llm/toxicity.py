@@ -101,11 +101,15 @@ class ToxicityChain:
         return chained(text)
 
 
+class NoLabels(ValueError):
+    """No document has all the labels that a fit needs."""
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], fit_rows: int = FIT_ROWS) -> ToxicityChain:
     """Fit a chain on ``labels`` (doc_id and a 0/1 column for each category).
 
     At most ``fit_rows`` labelled documents are used; rows with a null label or id are not.
-    Raises ValueError when no labelled document is left.
+    Raises NoLabels when no labelled document is left.
     """
 
     @pandas_udf("binary")
@@ -117,7 +121,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], fit_row
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", *categories, slotted("text").alias("slots"))
     rows = rows.toPandas().sort_values("doc_id", ignore_index=True)
     if rows.empty:
-        raise ValueError("no document has all the labels " + ", ".join(categories))
+        raise NoLabels("no document has all the labels " + ", ".join(categories))
     slots, times = [np.frombuffer(s, "<i4") for s in rows.pop("slots")], np.zeros(SLOTS, np.int32)
     for own in slots:
         times[own] += 1
@@ -136,8 +140,14 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], fit_row
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probabilities of the labelled categories, and whether it is toxic."""
+    """Each document's probabilities of the labelled categories, and whether it is toxic.
+
+    Without labelled documents nothing is known: no probabilities, and none counts as toxic.
+    """
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
-    chain = fit_chain(docs, labels, ["quality", "toxic"])
+    try:
+        chain = fit_chain(docs, labels, ["quality", "toxic"])
+    except NoLabels:
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(f"p_{c}") for c in ("quality", "toxic")), F.lit(False).alias("toxic"))
     scored = docs.select("doc_id", chain.probabilities(F.col("text")).alias("p")).select("doc_id", "p.*")
     return scored.withColumn("toxic", F.col("p_toxic") >= TOXIC)
