@@ -216,6 +216,22 @@ def test_article_within_named_wrappers():
     assert articles.content(f"<article><p>{text}</p></article><div id=comments><p>{prose(2, 90)}</p></div>", {}) == text
 
 
+def test_best_run_equals_a_search_over_all_runs():
+    pick = random.Random(6)
+    for n in (0, 1, 2, 9, 40):
+        for _ in range(30):
+            scores = [pick.choice([-3, -1, -0.5, 1, 2]) for _ in range(n)]
+            start, end = articles.best_run(scores)
+            assert sum(scores[start:end]) == max([0, *(sum(scores[i:j]) for i in range(n) for j in range(i + 1, n + 1))])
+
+
+def test_menus_without_a_name_go_and_words_of_articles_stay():
+    text, menu = prose(1, 50), "".join(f"<a href=x>Link{i}</a> " for i in range(12))
+    assert articles.content(f"<div class='topbar'>{menu}</div><div><p>{text}</p></div><div>{menu}</div>", {}) == text
+    page = f"<article><header><h1>Headline</h1></header><p class='search-term'>a term</p><title-card>x</title-card><div class=menu>Soup</div><p>{text} <a>more</a></p></article>"
+    assert articles.content(page, {}).split("\n\n") == ["Headline", "a term", "x", "Soup", f"{text} more"]
+
+
 def test_lists_and_tables_stay_whole(spark):
     menu = "<nav><ul>" + "<li><a>Menu</a></li>" * 9 + "</ul><table><tr><td>x</td></tr></table></nav>"
     before, after, cells = prose(1, 60), prose(2, 60), "<tr><td>one</td><td>two</td></tr>" * 300
