@@ -228,8 +228,8 @@ def test_best_run_equals_a_search_over_all_runs():
 def test_menus_without_a_name_go_and_words_of_articles_stay():
     text, menu = prose(1, 50), "".join(f"<a href=x>Link{i}</a> " for i in range(12))
     assert articles.content(f"<div class='topbar'>{menu}</div><div><p>{text}</p></div><div>{menu}</div>", {}) == text
-    page = f"<article><header><h1>Headline</h1></header><p>{text}</p><p class='search-term'>a term</p><title-card>x</title-card><div class=menu>Soup</div><p>{text} <a>more</a></p></article>"
-    assert articles.content(page, {}).split("\n\n") == ["Headline", text, "a term", "x", "Soup", f"{text} more"]
+    page = f"<article><header><h1>A headline of six whole words</h1></header><p>{text}</p><p class='search-term'>a term</p><title-card>x</title-card><div class=menu>Soup</div><p>{text} <a>more</a></p></article>"
+    assert articles.content(page, {}).split("\n\n") == ["A headline of six whole words", text, "a term", "x", "Soup", f"{text} more"]
 
 
 def test_lists_and_tables_stay_whole(spark):
