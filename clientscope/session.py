@@ -14,12 +14,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
+#: Makes Spark delete the shuffle files of a query once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _context(spark: SparkSession):
     """The SparkContext of a classic session, None for a remote (Connect) one."""
@@ -83,8 +87,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage of a result that several later steps read: they
     scan the saved files (reading only the columns they need) instead of
-    recomputing the plan, and a lost executor costs no recomputation.
+    recomputing the plan, and a lost executor costs no recomputation.  The
+    shuffle files of the plan are no longer needed then and are deleted.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with _shuffle_cleanup(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession):
+    """Delete shuffle files as soon as the query that wrote them has ended."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
