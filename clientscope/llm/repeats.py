@@ -1,28 +1,32 @@
 """Exact removal of repeated substrings by prefix doubling.
 
-Ranks of 64 bytes are built from pairs of shorter ones at growing offsets (1, 2, 4, ...), and
-two overlapping ranks give that of a whole window.  Ranks are hashes, so equal strings agree
-across tasks, and only positions that may repeat need to be sorted by Spark:
-
-1. Neighbouring windows with the same smallest 32-byte rank form a run.  Equal windows lie in
-   runs of equal smallest rank, so a run whose smallest rank is unique is done.
-2. A run equal to an earlier one is repeated as a whole.
-3. The windows of the remaining runs are ranked and compared one by one.
+Ranks of 2, 4, ... 64 bytes are built from pairs of shorter ones at growing offsets, and two
+overlapping ranks give that of any longer string.  Ranks are hashes, so equal strings agree
+across tasks.  Spark sorts ranks of growing strings and drops positions once they are unique:
+
+1. Neighbouring windows whose smallest 32-byte rank lies at the same place form a block.  Equal
+   windows have it at the same distance from their start, so they lie in blocks that match.
+2. Blocks are sorted by the rank of their core, the bytes that all windows of a block share.  If
+   no other block has the core, none of the windows is repeated.  A block that equals an earlier
+   one is repeated as a whole.
+3. What is left is cut into smaller blocks, whose cores are longer, until a block is one window.
 """
 
 from __future__ import annotations
 
-import hashlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientscope.session import materialize
 
-GRAM, LONGEST_RUN, CHUNK = 32, 64, 1 << 20
-#: Two independent tables: windows count as equal only if their ranks by both are.
+GRAM, CHUNK = 32, 1 << 20
+#: Each round cuts a block into so many.
+PARTS = 4
+#: Two independent tables: cores are ranked by one and whole blocks by the other, so that equal blocks have both ranks equal.
 _BYTE_RANKS, _CHECK_RANKS = np.random.default_rng(1).integers(0, 1 << 64, (2, 256), dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -36,42 +40,64 @@ def _paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def _ranks(data: np.ndarray, width: int, byte_ranks: np.ndarray = _BYTE_RANKS) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of the 32 bytes and of the ``width`` bytes at every place that has them."""
-    rank, size, gram = byte_ranks[data], 1, None
-    while 2 * size <= width:
-        rank = _paired(rank[:-size], rank[size:])
-        size *= 2
-        gram = rank if size == GRAM else gram
-    return gram, _paired(rank[: len(data) - width + 1], rank[width - size :])
+class _Ranks:
+    """Ranks of all strings of some power-of-two lengths in one text, and from them that of any string."""
 
+    def __init__(self, data: np.ndarray, byte_ranks: np.ndarray, *lengths: int):
+        self.sizes = {1 << n.bit_length() - 1 for n in lengths}
+        self.by_size, rank, size = {}, byte_ranks[data], 1
+        while True:
+            if size in self.sizes:
+                self.by_size[size] = rank
+            if size >= max(self.sizes):
+                break
+            rank, size = _paired(rank[:-size], rank[size:]), 2 * size
 
-def _extreme(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """The smallest or largest of each ``size`` neighbours, by doubling."""
+    def at(self, places: np.ndarray, length: int) -> np.ndarray:
+        size = 1 << length.bit_length() - 1
+        rank = self.by_size[size]
+        return _paired(rank[places], rank[places + (length - size)])
+
+
+def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbours, by doubling."""
     out, done = values, 1
     while 2 * done <= size:
-        out = pick(out[:-done], out[done:])
+        out = np.minimum(out[:-done], out[done:])
         done *= 2
-    return pick(out[: len(values) - size + 1], out[size - done :])
+    return np.minimum(out[: len(values) - size + 1], out[size - done :])
 
 
-def _runs(data: np.ndarray, width: int) -> dict[str, np.ndarray]:
-    """Runs of windows of one text: smallest rank, rank of the run, first window, windows, whether it may repeat itself."""
-    gram, whole = _ranks(data, width)
+def _first_blocks(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, windows, place of their smallest rank) for each block of a text."""
     span = width - GRAM + 1
-    least = _extreme(gram, span, np.minimum)
-    edge = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
-    parts = -(-np.diff(edge) // LONGEST_RUN)
+    gram = _Ranks(data, _BYTE_RANKS, GRAM).by_size[GRAM]
+    # The place in the low bits makes the first of equal ranks the smallest.
+    bits = np.uint64(CHUNK.bit_length())
+    placed = gram >> bits << bits | np.arange(len(gram), dtype=np.uint64)
+    anchor = (_smallest(placed, span) & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    return first, np.diff(np.append(first, len(anchor))), anchor[first]
+
+
+def _cut(first: np.ndarray, n: np.ndarray, anchor: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks cut where the distance to the anchor is a multiple of ``size``."""
+    high, low = (anchor - first) // size, (anchor - first - n + 1) // size
+    parts = high - low + 1
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first = np.repeat(edge[:-1], parts) + nth * LONGEST_RUN
-    count = np.diff(np.append(first, len(least)))
-    # A smallest rank that returns at once may belong to a text that repeats within the run.
-    padded = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
-    chosen = np.flatnonzero(_extreme(padded, span, np.maximum) == gram)
-    again = chosen[:-1][(gram[chosen[1:]] == gram[chosen[:-1]]) & (np.diff(chosen) < LONGEST_RUN)]
-    loose = np.searchsorted(again, first + count + span) > np.searchsorted(again, first)
-    key = _paired(_paired(whole[first], whole[first + count - 1]), count.astype(np.uint64))
-    return {"least": least[first].view(np.int64), "run": key.view(np.int64), "first": first, "n": count, "loose": loose}
+    begin, end, anchor, part = np.repeat(first, parts), np.repeat(first + n, parts), np.repeat(anchor, parts), np.repeat(high, parts) - nth
+    start = np.maximum(begin, anchor - (part + 1) * size + 1)
+    return start, np.minimum(end, anchor - part * size + 1) - start, anchor
+
+
+def _ranked(data: np.ndarray, width: int, size: int, first: np.ndarray, n: np.ndarray, anchor: np.ndarray) -> dict[str, np.ndarray]:
+    """Blocks of at most ``size`` windows with the ranks of their cores and of all their bytes."""
+    part, length = (anchor - first) // size, width - size + 1
+    core = _Ranks(data, _BYTE_RANKS, length).at(anchor - part * size, length)
+    check = _Ranks(data, _CHECK_RANKS, width)
+    ends = _paired(check.at(first, width), check.at(first + n - 1, width))
+    shape = ((anchor - first) * (width + 1) + n).astype(np.uint64)
+    return {"core": _paired(core, part.astype(np.uint64)).view(np.int64), "whole": _paired(ends, shape).view(np.int64), "first": first, "n": n, "anchor": anchor}
 
 
 def _pieces(text: bytes, width: int):
@@ -81,68 +107,77 @@ def _pieces(text: bytes, width: int):
 
 
 def _frame(parts: list[dict]) -> pd.DataFrame:
-    """One frame of many small tables of arrays; a single id stands for all rows of its table."""
+    """One frame of the blocks of many texts.
+
+    Blocks equal to an earlier one of the frame are marked as repeated.  They need no
+    comparison, so they get a core of their own, which spreads them over all tasks.
+    """
     size = [len(p["first"]) for p in parts]
     ids = np.repeat(np.array([p.pop("doc_id") for p in parts], np.int64), size)
-    return pd.DataFrame({c: np.concatenate([p[c] for p in parts]) for c in parts[0]} | {"doc_id": ids})
+    rows = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]} | {"doc_id": ids}
+    order = np.lexsort([rows[c] for c in ("first", "doc_id", "whole", "core")])
+    core, whole = rows["core"][order], rows["whole"][order]
+    again = order[1:][(core[1:] == core[:-1]) & (whole[1:] == whole[:-1])]
+    rows["again"] = np.zeros(len(ids), bool)
+    rows["again"][again] = True
+    rows["core"][again] = _paired(ids[again].view(np.uint64), rows["first"][again].astype(np.uint64)).view(np.int64)
+    return pd.DataFrame(rows)
 
 
-def _repeated_runs(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, first, n, whole): runs equal to an earlier one, and runs that must be compared by window."""
+_BLOCK = "core long, whole long, first int, n int, anchor int, doc_id long, again boolean"
 
-    def find(batches):
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for at, data in _pieces((text or "").encode(), width):
-                    runs = _runs(data, width)
-                    found.append(runs | {"doc_id": doc_id, "first": runs["first"] + at})
-            if found:
-                yield _frame(found)
 
-    runs = docs.mapInPandas(find, "doc_id long, first int, n int, least long, run long, loose boolean").repartition("least")
-    shared = runs.groupBy("least").agg(F.count("*").alias("times"), (F.min("run") != F.max("run")).alias("mixed"), F.max("loose").alias("loops"))
-    shared = shared.where("times > 1 or loops").select("least", (F.col("mixed") | F.col("loops")).alias("open"))
-    kept = materialize(runs.drop("loose").join(shared.hint("merge"), "least"), "runs")
-    firsts = kept.groupBy("least", "run").agg(F.min(F.struct("doc_id", "first")).alias("source"))
-    compared = kept.join(firsts, ["least", "run"]).withColumn("whole", F.struct("doc_id", "first") != F.col("source"))
-    return materialize(compared.where("whole or open").select("doc_id", "first", "n", "whole"), "repeats")
+def _compared(blocks: DataFrame) -> DataFrame:
+    """(doc_id, first, n, anchor, again): blocks equal to an earlier one, and those that share only their core with others."""
+    equal = Window.partitionBy("core").orderBy("whole", "doc_id", "first")
+    group = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = F.col("again") | F.coalesce(F.lag("whole").over(equal) == F.col("whole"), F.lit(False))
+    mixed = F.first("whole").over(group) != F.last("whole").over(group)
+    found = blocks.select("doc_id", "first", "n", "anchor", again.alias("again"), mixed.alias("mixed"))
+    return found.where("again or mixed").drop("mixed")
 
 
-def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Documents with their runs as two arrays; a document has no more runs than bytes."""
-    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    return docs.join(listed, "doc_id", how).select("doc_id", "text", F.col("runs.first").alias("first"), F.col("runs.n").alias("n"))
+def _with_blocks(docs: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+    """Documents with their blocks as arrays; a document has no more blocks than bytes."""
+    listed = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "anchor")).alias("blocks"))
+    return docs.join(listed, "doc_id", how).select("doc_id", "text", *(F.col(f"blocks.{c}").alias(c) for c in ("first", "n", "anchor")))
 
 
-def _repeated_windows(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, first, n = 1): windows of the given runs that also start earlier."""
+def _repeated_blocks(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, first, n): blocks of windows that all start earlier too."""
 
-    def ranks(batches):
+    def begin(batches):
         for batch in batches:
             found = []
-            for doc_id, text, first, n in zip(*(batch[c] for c in ("doc_id", "text", "first", "n"))):
-                wanted = np.zeros(len(data := text.encode()) + 1, np.int32)
-                np.add.at(wanted, first, 1)
-                np.add.at(wanted, first + n, -1)
-                wanted = np.flatnonzero(np.cumsum(wanted))
-                for at, piece in _pieces(data, width):
-                    here = wanted[(wanted >= at) & (wanted < at + CHUNK)]
-                    if len(here):
-                        rank, check = (_ranks(piece, width, table)[1][here - at].view(np.int64) for table in (_BYTE_RANKS, _CHECK_RANKS))
-                        found.append({"rank": rank, "check": check, "doc_id": doc_id, "first": here})
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for at, data in _pieces(text.encode(), width):
+                    rows = _ranked(data, width, width - GRAM + 1, *_first_blocks(data, width))
+                    found.append(rows | {"doc_id": doc_id, "first": rows["first"] + at, "anchor": rows["anchor"] + at})
             if found:
                 yield _frame(found)
 
-    return _later_windows(_with_runs(docs, runs, "inner").mapInPandas(ranks, "rank long, check long, doc_id long, first int"))
-
+    def refine(size, batches):
+        for batch in batches:
+            found = []
+            for doc_id, text, *blocks in zip(*(batch[c] for c in ("doc_id", "text", "first", "n", "anchor"))):
+                first, n, anchor = (b.astype(np.int64) for b in blocks)
+                for at, data in _pieces(text.encode(), width):
+                    here = first // CHUNK == at // CHUNK
+                    if here.any():
+                        rows = _ranked(data, width, size, *_cut(first[here] - at, n[here], anchor[here] - at, size))
+                        found.append(rows | {"doc_id": doc_id, "first": rows["first"] + at, "anchor": rows["anchor"] + at})
+            if found:
+                yield _frame(found)
 
-def _later_windows(ranked: DataFrame) -> DataFrame:
-    """(doc_id, first, n = 1): all windows but the first of those with equal ranks."""
-    ranked = ranked.repartition("rank", "check")
-    firsts = ranked.groupBy("rank", "check").agg(F.min(F.struct("doc_id", "first")).alias("source"), F.count("*").alias("times")).where("times > 1")
-    again = ranked.join(firsts.hint("merge"), ["rank", "check"]).where(F.struct("doc_id", "first") != F.col("source"))
-    return again.select("doc_id", "first", F.lit(1).alias("n"))
+    size = width - GRAM + 1
+    state = materialize(_compared(docs.mapInPandas(begin, _BLOCK)), "blocks")
+    repeated = state.where("again")
+    while size > 1:
+        size = max(1, size // PARTS)
+        smaller = _with_blocks(docs, state.where("not again"), "inner").mapInPandas(partial(refine, size), _BLOCK)
+        state = materialize(_compared(smaller), "blocks")
+        repeated = repeated.union(state.where("again"))
+    return repeated.select("doc_id", "first", "n", "anchor")
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -153,9 +188,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     are empty.  ``kept`` holds the remaining bytes, which may part a character.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = _repeated_runs(texts, width)
-    single = _repeated_windows(texts, runs.where("not whole"), width)
-    removed = runs.where("whole").select("doc_id", "first", "n").union(single)
+    removed = _repeated_blocks(texts, width)
 
     def cut(batches):
         for batch in batches:
@@ -171,7 +204,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
                 rows.append((doc_id, len(data), np.count_nonzero(gone), spans, data[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return _with_runs(texts, removed, "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _with_blocks(texts, removed, "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,10 @@ def test_repeated_substrings(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_windows_of_one_equal_rank_are_no_repeats(spark):
-    rows = [(5, 1, 0, 0), (5, 2, 1, 0), (5, 2, 2, 7)]
-    found = repeats._later_windows(spark.createDataFrame(rows, "rank long, check long, doc_id long, first int"))
-    assert [tuple(r) for r in found.collect()] == [(2, 7, 1)]
+def test_blocks_of_one_equal_rank_are_no_repeats(spark):
+    rows = [(5, 1, 0, 1, 0, 0, False), (5, 2, 0, 1, 0, 1, False), (5, 2, 7, 1, 7, 2, False), (6, 1, 0, 1, 0, 3, False)]
+    found = repeats._compared(spark.createDataFrame(rows, repeats._BLOCK))
+    assert sorted((r.doc_id, r.again) for r in found.collect()) == [(0, False), (1, False), (2, True)]
 
 
 def test_near_copies_without_an_id_stay(spark):
