@@ -25,7 +25,7 @@ from clientscope.session import materialize
 
 GRAM, CHUNK = 32, 1 << 20
 #: Each round cuts a block into so many.
-PARTS = 4
+PARTS = 8
 #: Two independent tables: cores are ranked by one and whole blocks by the other, so that equal blocks have both ranks equal.
 _BYTE_RANKS, _CHECK_RANKS = np.random.default_rng(1).integers(0, 1 << 64, (2, 256), dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
