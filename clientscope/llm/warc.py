@@ -25,6 +25,8 @@ LEAST_REVISIT = 1000
 ARCHIVE_BYTES = 1 << 30
 #: Ranges with a smaller gap are read together, up to so many bytes at a time.
 GAP, READ_BYTES = 64 << 10, 8 << 20
+#: Bytes of the archives that one task reads.
+TASK_BYTES = 16 << 20
 _INDEX = "page_id long, url string, path string, offset long, length long, payload_digest string"
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
 
@@ -89,9 +91,10 @@ def _parsed(member: bytes) -> tuple:
     return number("WARC-Record-ID"), fields["WARC-Target-URI"], number("WARC-Payload-Length"), digest, fields["WARC-Type"], number("WARC-Refers-To"), text
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records of the given index rows; revisits have no ``html`` of their own.
 
+    The number of tasks follows from the bytes to read, not from the size of the index.
     A response whose payload doesn't match its digest is an error.
     """
 
@@ -110,7 +113,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORD.split(", ")]).astype({"refers_to": "Int64"})
 
     places = index.select("path", "offset", "length")
-    return places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset").mapInPandas(read, _RECORD)
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // task_bytes))
+    return places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInPandas(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,6 +250,8 @@ def test_archives(spark):
     assert got[2].html == big and got[5].html == "" and got[1].payload_bytes == len(big.encode())
     assert got[1].payload_digest == hashlib.sha1(big.encode()).hexdigest()
     assert [r.html for r in warc.read_records(index.where("page_id = 3"), folder).collect()] == ["small"]
+    spread = warc.read_records(index, folder, task_bytes=100).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert {r.page_id for r in spread} == set(got) and len({r.task for r in spread}) > 1
     with open(index.first().path, "rb") as file:
         assert gzip.decompress(file.read()).startswith(b"WARC/1.1\r\n")
 
