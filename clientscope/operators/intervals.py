@@ -24,7 +24,8 @@ def interval_join(periods: DataFrame, moments: DataFrame, keys: Sequence[str], f
     """
     bucket = lambda c: F.floor(F.unix_date(col(c)) / days)
     touched = periods.where(col(first) <= col(last)).withColumn("_bucket", F.explode(F.sequence(bucket(first), bucket(last))))
-    pairs = touched.join(moments.withColumn("_bucket", bucket(at)), [*keys, "_bucket"])
+    # Spark estimates the listed periods by the size of the unlisted ones and would broadcast far too many.
+    pairs = touched.hint("merge").join(moments.withColumn("_bucket", bucket(at)), [*keys, "_bucket"])
     return pairs.where(col(at).between(col(first), col(last))).select(
         *map(col, periods.columns), *(col(c) for c in moments.columns if c not in keys)
     )

@@ -84,6 +84,13 @@ def test_interval_join_finds_every_pair_once(spark):
         assert sorted((r.id, r.moment) for r in found.collect()) == want
 
 
+def test_interval_join_broadcasts_no_listed_periods(spark, capsys):
+    left = spark.createDataFrame([(1, DAY, DAY + datetime.timedelta(9999))], "k int, first date, last date")
+    interval_join(left, spark.createDataFrame([(1, DAY)], "k int, at date"), ["k"], "first", "last", "at").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_instalments_of_odd_loans(spark):
     rows = [(1, 9, "240131", "100", "3", "50.5", "A"), (2, 9, "249931", "100", "3", "50", "A"), (3, 9, "240101", "100", "0", "5", "A"),
             (4, 9, "240101", "100", "1.5", "5", "A"), (5, 9, "240101", "100", "x", "5", "A"), (6, 9, "230228", None, "1", "?", None)]
