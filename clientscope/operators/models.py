@@ -36,6 +36,9 @@ from clientscope.functions.expressions import col
 # every row with every centre, so it is worth spreading sooner.
 CLASSIFIER_ROWS_PER_PARTITION = 100_000
 KMEANS_ROWS_PER_PARTITION = 10_000
+# Every task of every iteration reports to the driver, so beyond this many
+# partitions those of k-means grow to the size of a classifier's.
+KMEANS_SMALL_PARTITIONS = 64
 
 
 def fit_partitions(rows: int, rows_per_partition: int = CLASSIFIER_ROWS_PER_PARTITION) -> int:
@@ -43,6 +46,12 @@ def fit_partitions(rows: int, rows_per_partition: int = CLASSIFIER_ROWS_PER_PART
     return max(1, math.ceil(rows / rows_per_partition))
 
 
+def kmeans_partitions(rows: int) -> int:
+    """Partitions for a k-means fit of ``rows`` rows: small ones first, then as for a classifier."""
+    small = min(fit_partitions(rows, KMEANS_ROWS_PER_PARTITION), KMEANS_SMALL_PARTITIONS)
+    return max(small, fit_partitions(rows))
+
+
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Repartition by ``keys`` into a fixed count and sort within partitions.
 

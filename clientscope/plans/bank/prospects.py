@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.operators.metrics import silhouette
 from clientscope.operators.models import (
-    KMEANS_ROWS_PER_PARTITION,
     centre_rows,
     fit_kmeans,
-    fit_partitions,
+    kmeans_partitions,
     persisted,
     stable_layout,
 )
@@ -61,7 +60,7 @@ def segment_prospects(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     features = fit_features(train, spec)
-    parts = fit_partitions(train.count(), KMEANS_ROWS_PER_PARTITION)
+    parts = kmeans_partitions(train.count())
     with persisted(stable_layout(features.transform(train), ["account_id"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
     assigned = model.transform(features.transform(test)).withColumn("segment", F.col("segment").cast("int"))

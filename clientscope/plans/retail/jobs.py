@@ -28,9 +28,8 @@ from clientscope.functions.expressions import cast_columns, split_side
 from clientscope.operators.features import FeatureSpec, FittedFeatures, fit_features, learn_vocabulary
 from clientscope.plans.segments import silhouette_view
 from clientscope.operators.models import (
-    KMEANS_ROWS_PER_PARTITION,
     fit_kmeans,
-    fit_partitions,
+    kmeans_partitions,
     persisted,
     stable_layout,
 )
@@ -167,7 +166,7 @@ def segment_lines(lines: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 1
     train = lines.where(F.col("side") == "train")
     test = lines.where(F.col("side") == "test")
     features = fit_features(train, spec)
-    parts = fit_partitions(train.count(), KMEANS_ROWS_PER_PARTITION)
+    parts = kmeans_partitions(train.count())
     with persisted(stable_layout(features.transform(train), ["boleta", "codigo"], parts)) as layout:
         model = fit_kmeans(layout, k=k, seed=seed)
     assigned = model.transform(features.transform(test)).withColumn("segment", F.col("segment").cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clientscope.functions.expressions import parse_number
 from clientscope.operators.lookups import lookup_join
-from clientscope.operators.models import fit_kmeans, stable_layout
+from clientscope.operators.models import fit_kmeans, kmeans_partitions, stable_layout
 from clientscope.plans.bank import catalog_jobs, credit, prospects
 from clientscope.plans.retail import jobs as retail
 from conftest import data_dir
@@ -82,3 +82,7 @@ def test_grade_confusion_covers_every_held_out_row(spark):
     for r in rows:
         by_grade.setdefault(r.credit_grade, set()).add(r.n)
     assert by_grade and all(len(n) == 1 for n in by_grade.values())
+
+
+def test_large_kmeans_fits_use_few_tasks():
+    assert [kmeans_partitions(n) for n in (0, 70_000, 600_001, 5_000_000, 50_000_000)] == [1, 7, 61, 64, 500]
