@@ -30,6 +30,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 #: Encoded words that a Python worker keeps, and pieces that it hands on at once.
 KEPT_WORDS, PIECES_AT_ONCE = 100_000, 1 << 20
+#: Pairs of a letter and a sign within pieces up to which texts are cut between all others.
+_JOINTS = 20
 #: What an uncovered character costs beyond the rarest piece of a unigram model.
 _UNKNOWN = 10.0
 
@@ -102,12 +104,15 @@ class PieceTransducer:
     def composer(self) -> Callable[[str], bytes]:
         """The encoder of one word, as little-endian 32-bit ids."""
 
-        find = self._merge_path() if self.merges else self._lightest_path
+        find, known = self._merge_path() if self.merges else self._lightest_path, self.ids
 
         def encode(word: str) -> bytes:
             ids = []
             for piece in find(word):
-                ids += [self.ids[piece]] if piece in self.ids else [self.bytes.get(b, self.unknown) for b in piece.encode()]
+                if piece in known:
+                    ids.append(known[piece])
+                else:
+                    ids += [self.bytes.get(b, self.unknown) for b in piece.encode()]
             return array("i", ids).tobytes()
 
         return encode
@@ -159,8 +164,13 @@ class PieceTransducer:
 
     def _parts(self) -> re.Pattern:
         """Splits a normalised text only where no piece could span the cut."""
-        fine = re.compile(f"{SPACE}*(?:[^\\W_]+|(?:[^\\w{SPACE}\n]+|_+)+)|{SPACE}+|\n")
-        if all(map(fine.fullmatch, self.ids)):  # letters and signs never share a piece
+        run = f"(?:[^\\W_]+|(?:[^\\w{SPACE}\n]+|_+)+)"
+        # Letters and signs are parted, except for the few pairs of them that a piece holds.
+        border = re.compile(f"(?<=[^\\W_])(?=[^\\w{SPACE}\n]|_)|(?<=[^\\w{SPACE}\n])(?=[^\\W_])|(?<=_)(?=[^\\W_])")
+        pairs = sorted({p[m.start() - 1 : m.start() + 1] for p in self.score for m in border.finditer(p)})
+        joint = "|".join(f"(?<={re.escape(a)})(?={re.escape(b)})" for a, b in pairs)
+        fine = re.compile(f"{SPACE}*{run}" + f"(?:(?:{joint}){run})*" * bool(pairs) + f"|{SPACE}+|\n")
+        if len(pairs) <= _JOINTS and all(map(fine.fullmatch, self.score)):
             return fine
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         line = "" if any("\n" in p for p in self.ids) else "\n"
@@ -173,10 +183,9 @@ class PieceTransducer:
 
         def whole(text: str | None) -> np.ndarray:
             parts = words.findall(self.normalise(text or ""))
-            for word in parts:
-                if word not in known:
-                    known[word] = encode(word)
-            ids = np.frombuffer(b"".join([known[w] for w in parts]), "<i4")
+            for word in set(parts).difference(known):
+                known[word] = encode(word)
+            ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), "<i4")
             if len(known) > KEPT_WORDS:
                 known.clear()
             return ids

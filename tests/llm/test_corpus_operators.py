@@ -156,6 +156,12 @@ def test_pieces_equal_the_library(docs):
     assert len(rows) == 12 and all(r.back == (r.text or "") for r in rows)
 
 
+def test_texts_are_cut_between_letters_and_signs_that_share_no_piece():
+    parts = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))._parts()
+    text = "▁one,▁(two)_3▁x²..\n"
+    assert parts.findall(text) == ["▁one", ",", "▁(", "two", ")_", "3", "▁x²..", "\n"]
+
+
 def test_pseudonyms(spark, docs):
     text = "born 1980-02-29, card 4111 1111 1111 1111, call +1 (743) 555-3824, at 10.0.0.1 or ann.lee7@mail.example; 4111111111111112 and 999.1.1.1 stay"
     df = spark.createDataFrame([(1, text), (2, "4111111111111111"), (3, None)], "doc_id long, text string")
