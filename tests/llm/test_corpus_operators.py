@@ -143,6 +143,25 @@ def test_passages_whose_lines_are_frequent(spark):
     assert found == {(i + 3, i + 2) for i in range(0, 4000, 100)}
 
 
+def test_passages_between_holders_of_their_parts(spark):
+    texts = []
+    for i in range(0, 400, 8):
+        # The fourth and eighth share 50 words, in every other group but one; those before and between hold only 44 of them.
+        words = prose(50_000 + i, 50).split()
+        changed = [*words[:25], "other", *words[26:]] if i % 16 else words
+        some = [words[:44], words[3:47], words[6:]]
+        texts += [(i + k, f"{prose(60_000 + i + k, 40)} {' '.join(part)} {prose(70_000 + i + k, 40)}") for k, part in enumerate([*some, words, *some, changed])]
+    found = passages.near_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.class_id) for r in found} == {(i + 7, i + 3, i + 3) for i in range(0, 400, 8)}
+
+
+def test_passages_of_linked_documents_have_one_class(spark):
+    one, two = prose(80_001, 70), prose(80_002, 70)
+    texts = [(1, one), (2, two), (3, f"{one} {prose(80_003, 60)} {two}"), (4, two), (5, prose(80_004, 70)), (None, one)]
+    found = passages.near_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.class_id) for r in found} == {(3, 1, 1), (3, 2, 1), (4, 2, 1)}
+
+
 def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
