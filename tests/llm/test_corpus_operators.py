@@ -162,6 +162,28 @@ def test_passages_of_linked_documents_have_one_class(spark):
     assert {(r.doc_id, r.source_id, r.class_id) for r in found} == {(3, 1, 1), (3, 2, 1), (4, 2, 1)}
 
 
+def test_frequent_lines_alone_compare_no_documents(spark, monkeypatch):
+    line, pairs, compared = prose(90_000, 24), [], passages._compared
+    texts = [(i, f"{prose(91_000 + i, 40)} {line} {prose(92_000 + i, 40)}") for i in range(60)]
+    monkeypatch.setattr(passages, "_compared", lambda texts, links: pairs.append(links.count()) or compared(texts, links))
+    assert passages.near_passages(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert pairs and sum(pairs) == 0
+
+
+def test_passages_with_changed_words_share_distant_ends():
+    pick = random.Random(7)
+    for n in range(300):
+        words = prose(93_000 + n, pick.randint(50, 90)).split()
+        changed = list(words)
+        for _ in range(pick.randint(1, 2)):
+            at = pick.randrange(len(changed))
+            changed[at : at + pick.randint(0, 2)] = ["other"] * pick.randint(0, 2)
+        a, b = (passages.shingle_hashes(f"{prose(94_000 + n + k, 40)} {' '.join(w)} {prose(95_000 + n + k, 40)}") for k, w in ((0, words), (500, changed)))
+        if passages._similar_runs(a, b, 0):
+            keys = [passages.distant_ends(h, np.arange(len(h)))[0] for h in (a, b)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
